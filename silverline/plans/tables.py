@@ -32,7 +32,7 @@ def users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic(tables_dir: str) -> RetainedTopic:
-    return RetainedTopic(f"{tables_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet")
+    return RetainedTopic(tables_dir, f"{MESSAGES_TABLE}.parquet")
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,16 +48,22 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class RetainedTopic:
-    """Parquet records in Kafka's shape, under ``path`` (a file, folder or glob)."""
+    """Parquet records in Kafka's shape: the files in ``folder`` whose names match
+    ``file_pattern`` (a glob; all Parquet files by default)."""
 
-    path: str
+    folder: str
+    file_pattern: str = "*.parquet"
     max_files_per_trigger: int | None = None
 
+    def _reader(self, reader):
+        reader = reader.schema(KAFKA_RECORD_DDL).option("pathGlobFilter", self.file_pattern)
+        return reader.option("recursiveFileLookup", "true")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(KAFKA_RECORD_DDL).parquet(self.path)
+        return self._reader(spark.read).parquet(self.folder)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(KAFKA_RECORD_DDL)
+        reader = self._reader(spark.readStream)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.path)
+        return reader.parquet(self.folder)
