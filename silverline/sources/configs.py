@@ -68,8 +68,7 @@ def parse_config(file_name: str | None, content: str | None) -> dict:
             "other_sources": others, "tables": tables, "message": None}
 
 
-@pandas_udf(PARSED_DDL)
-def _parse_configs(file_names: pd.Series, contents: pd.Series) -> pd.DataFrame:
+def _parse_batch(file_names: pd.Series, contents: pd.Series) -> pd.DataFrame:
     rows = [parse_config(None if pd.isna(f) else f, None if c is None else c)
             for f, c in zip(file_names, contents)]
     return pd.DataFrame(rows, columns=["status", "domain", "database_tables", "other_sources",
@@ -78,7 +77,8 @@ def _parse_configs(file_names: pd.Series, contents: pd.Series) -> pd.DataFrame:
 
 def parsed_configs(files: DataFrame) -> DataFrame:
     """(file_name, content) -> one parsed row per file (status, domain, counts, tables)."""
-    parsed: Column = _parse_configs(F.col("file_name"), F.col("content"))
+    parse = pandas_udf(_parse_batch, PARSED_DDL)
+    parsed: Column = parse(F.col("file_name"), F.col("content"))
     return files.select("file_name", parsed.alias("cfg")).select("file_name", "cfg.*")
 
 
