@@ -57,9 +57,20 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# Explicit permissive decoding. Catalyst rewrites an option-less ``from_json(x).field``
+# into a separate single-field parse per field read; with options set, the one parse
+# is kept and subexpression elimination evaluates it once per row for all fields.
+_DECODE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
+def parse_once(text: Column, schema: str) -> Column:
+    """``from_json`` whose result is shared by every field read from it."""
+    return F.from_json(text, schema, _DECODE_OPTIONS)
+
+
 def decode_event(value: Column) -> Column:
     """Decode a binary or string payload into the event struct (see module docstring)."""
-    raw = F.from_json(message_text(value), _RAW_EVENT_DDL)
+    raw = parse_once(message_text(value), _RAW_EVENT_DDL)
     return F.struct(
         raw["event_id"].alias("event_id"),
         raw["user_id"].alias("user_id"),

@@ -12,7 +12,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^[+-]?nan$"
 POS_INF_PATTERN = r"^\+?inf(inity)?$"
 NEG_INF_PATTERN = r"^-inf(inity)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space ignored around a number: space, tab, newline, carriage return, form
+# feed and vertical tab.
+_EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def lenient_double(text: Column) -> Column:
@@ -22,7 +24,7 @@ def lenient_double(text: Column) -> Column:
     ``inf`` included) give the IEEE values. Commas, currency signs, words and empty
     text give null, never an error, so ANSI mode can stay on.
     """
-    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
+    trimmed = F.btrim(text, F.lit(_EDGE_SPACE))
     folded = F.lower(trimmed)
     return (
         F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))

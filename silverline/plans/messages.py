@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions import decode_event, json_shape, utc_date
-from silverline.functions.json import EVENT_FIELDS, message_text
+from silverline.functions.json import EVENT_FIELDS, message_text, parse_once
 
 DECLARED_FIELDS = [name for name, _ in EVENT_FIELDS]
 
@@ -44,7 +44,7 @@ def field_type_errors(records: DataFrame) -> DataFrame:
     text = F.col("_text")
     objects = _with_text(records).where(F.json_object_keys(text).isNotNull())
     raw_ddl = ", ".join(f"`{name}` string" for name in DECLARED_FIELDS)
-    both = objects.select(F.from_json(text, raw_ddl).alias("raw"),
+    both = objects.select(parse_once(text, raw_ddl).alias("raw"),
                           decode_event(F.col("value")).alias("dec"))
     aggs = []
     for name in DECLARED_FIELDS:

@@ -25,6 +25,7 @@ class KafkaTopic:
     topic: str
     extra: dict[str, str] = field(default_factory=dict)
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def options(self) -> dict[str, str]:
         opts = {
@@ -35,6 +36,9 @@ class KafkaTopic:
         }
         if self.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if self.min_partitions:
+            # Splits large topic partitions so decoding is spread over more tasks.
+            opts["minPartitions"] = str(self.min_partitions)
         opts.update(self.extra)
         return opts
 
@@ -54,13 +58,22 @@ class RetainedTopic:
     folder: str
     file_pattern: str = "*.parquet"
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def _reader(self, reader):
         reader = reader.schema(KAFKA_RECORD_DDL).option("pathGlobFilter", self.file_pattern)
         return reader.option("recursiveFileLookup", "true")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._reader(spark.read).parquet(self.folder)
+        """Batch read. Like Kafka's ``minPartitions``: when the files split into fewer
+        scan tasks than ``min_partitions`` (default: the cluster's parallelism), the raw
+        records are spread round-robin first, so the CPU-heavy decode that follows
+        runs on every core. Large archives already split finely and are left alone."""
+        records = self._reader(spark.read).parquet(self.folder)
+        wanted = self.min_partitions or spark.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < wanted:
+            records = records.repartition(wanted)
+        return records
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = self._reader(spark.readStream)
