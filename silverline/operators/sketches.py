@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.session import shared_scratch_dir
+
 
 def _summaries(column: str, k: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,15 +52,15 @@ def frequent_items(df: DataFrame, column: str, support: float, tolerance: float)
     well below the support never are.
     """
     k = int(math.ceil(4.0 / tolerance))
+    shared_scratch_dir(df.sparkSession)
     folded = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
         _summaries(column, k), "item long, count long, is_total boolean")
-    merged = folded.groupBy("is_total", "item").agg(F.sum("count").alias("estimate"))
-    total = (merged.where(F.col("is_total"))
-             .agg(F.coalesce(F.sum("estimate"), F.lit(0)).alias("total"))
-             .withColumn("_one", F.lit(1)))
-    items = merged.where(~F.col("is_total")).withColumn("_one", F.lit(1))
-    # ``total`` is one row by construction, so broadcasting it is always safe.
-    joined = items.join(F.broadcast(total), "_one")
-    cutoff = F.col("total") * F.lit(support - tolerance / 2.0)
-    return (joined.where(F.col("estimate") >= cutoff)
-            .select("item", F.col("estimate").cast("double").alias("estimate"), "total"))
+    # The merged summaries hold at most k rows per input task; a reliable checkpoint
+    # keeps the one pass over the input while the total is read as a single number.
+    merged = (folded.groupBy("is_total", "item").agg(F.sum("count").alias("estimate"))
+              .checkpoint())
+    total = merged.where(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
+    cutoff = total * (support - tolerance / 2.0)
+    return (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit(cutoff)))
+            .select("item", F.col("estimate").cast("double").alias("estimate"),
+                    F.lit(total).cast("long").alias("total")))

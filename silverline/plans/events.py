@@ -107,25 +107,27 @@ def ordered_funnel(silver: DataFrame) -> DataFrame:
     at or after the cart addition.
 
     Each step needs the previous step's time, so the steps are chained by joins on
-    (user, product) against one-row-per-pair summaries; nothing is collected per user.
+    (user, product) against one-row-per-pair summaries; nothing is collected per user,
+    and adaptive execution splits a hot pair's rows across tasks. Cart and checkout
+    steps share one join of their events with the view times.
     """
-    events = _user_product_events(silver).select("user_id", "product_id", "action", "timestamp")
     keys = ["user_id", "product_id"]
-
-    def first_after(step_action: str, after: DataFrame, after_col: str, name: str) -> DataFrame:
-        step = events.where(F.col("action") == step_action).join(after, keys)
-        return (step.where(F.col("timestamp") >= F.col(after_col))
-                .groupBy(*keys).agg(F.min("timestamp").alias(name)))
-
+    events = (_user_product_events(silver)
+              .where(F.col("action").isin("view_item", "add_to_cart", "checkout"))
+              .select("user_id", "product_id", "action", "timestamp"))
     viewed = (events.where(F.col("action") == "view_item").groupBy(*keys)
               .agg(F.min("timestamp").alias("v")))
-    carted = first_after("add_to_cart", viewed, "v", "c")
-    bought = first_after("checkout", carted, "c", "k")
-    counts = (viewed.join(carted, keys, "left").join(bought, keys, "left")
-              .groupBy("product_id")
-              .agg(F.count(F.lit(1)).alias("viewers"), F.count("c").alias("carted"),
-                   F.count("k").alias("bought")))
-    return counts
+    after_view = (events.where(F.col("action") != "view_item").join(viewed, keys)
+                  .where(F.col("timestamp") >= F.col("v")))
+    carted = (after_view.where(F.col("action") == "add_to_cart").groupBy(*keys)
+              .agg(F.min("timestamp").alias("c")))
+    bought = (after_view.where(F.col("action") == "checkout").join(carted, keys)
+              .where(F.col("timestamp") >= F.col("c"))
+              .groupBy(*keys).agg(F.min("timestamp").alias("k")))
+    steps = viewed.join(carted, keys, "left").join(bought, keys, "left")
+    return steps.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("c").alias("carted"),
+        F.count("k").alias("bought"))
 
 
 def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
