@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from silverline.plans import jobs, lake_jobs
+from silverline.plans import jobs, lake_jobs, steps
 from silverline.plans.sql import oracle_queries
 from tests.compare import duckdb_result, mismatches
 
@@ -44,6 +44,22 @@ JOBS = {
     "warehouse_publish_product_engagement": lake_jobs.warehouse_publish_product_engagement_job,
     "stream_to_bronze": lake_jobs.stream_to_bronze_job,
     "stream_windowed_action_counts": lake_jobs.stream_windowed_action_counts_job,
+    "parquet_glob_scan": steps.snapshot_glob_read,
+    "stream_landed_scan": steps.landed_events_scan,
+    "stream_append_sink": lake_jobs.stream_to_bronze_job,
+    "derive_columns": steps.derived_orders,
+    "flatten_struct": steps.decoded_messages,
+    "filter_positive": steps.positive_amount_orders,
+    "timestamp_micros": steps.microsecond_times,
+    "dedup_by_key": steps.orders_deduplicated,
+    "group_sum_count": steps.revenue_by_day_and_status,
+    "conditional_counts": steps.action_counts_by_product,
+    "ingest_row_counts": steps.snapshot_row_counts,
+    "sorted_gold": steps.sorted_daily_sales,
+    "to_day": steps.order_days,
+    "lenient_cast": steps.parsed_amounts,
+    "json_decode": steps.decoded_messages,
+    "json_roundtrip": steps.reencoded_events,
 }
 
 ORACLES = oracle_queries()
@@ -52,7 +68,7 @@ CHECKED = sorted(set(JOBS) & set(ORACLES))
 
 def test_every_library_oracle_is_checked():
     staged_elsewhere = {"stream_restart_resume", "bronze_events_compaction",
-                        "gold_daily_sales_incremental_upsert"}
+                        "gold_daily_sales_incremental_upsert", "stream_resume"}
     assert set(ORACLES) - set(JOBS) <= staged_elsewhere
 
 
@@ -62,3 +78,10 @@ def test_job_matches_reference_sql(spark, data_root, name, table_set):
     tables_dir = f"{data_root}/{table_set}"
     got = JOBS[name](spark, tables_dir)
     assert mismatches(got, duckdb_result(tables_dir, ORACLES[name])) == []
+
+
+def test_sorted_gold_is_in_presentation_order(spark, tables_dir):
+    rows = steps.sorted_daily_sales(spark, tables_dir).collect()
+    keys = [((r.order_date is not None, r.order_date), (r.status is not None, r.status or ""))
+            for r in rows]
+    assert keys == sorted(keys)
