@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from silverline.plans import events, orders
 from silverline.plans.customers import signups_by_email_domain
