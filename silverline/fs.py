@@ -24,6 +24,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(name, size in bytes) of the plain files directly under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted((st.getPath().getName(), int(st.getLen()))
+                  for st in fs.listStatus(hpath) if st.isFile())
+
+
 def data_file_count(spark: SparkSession, path: str) -> int:
     """Number of Parquet data files directly under ``path``."""
     return sum(1 for name in list_names(spark, path)

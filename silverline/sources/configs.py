@@ -89,11 +89,19 @@ def config_validation(files: DataFrame) -> DataFrame:
 
 
 def read_config_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a config folder as (file_name, content); none if it is missing."""
+    """The files directly in a config folder as (file_name, content); none if it is missing.
+
+    File sources skip zero-length files, so empty files (which must still be reported)
+    are taken from the folder listing with empty content.
+    """
     from silverline import fs
 
-    if not fs.exists(spark, folder):
-        return spark.createDataFrame([], "file_name string, content string")
-    files = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/*")
-    return files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                        F.col("value").alias("content"))
+    listing = fs.list_files(spark, folder)
+    empty = spark.createDataFrame([(name, "") for name, size in listing if size == 0],
+                                  "file_name string, content string")
+    if not any(size > 0 for _, size in listing):
+        return empty
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    filled = files.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+                          F.col("content").cast("string").alias("content"))
+    return filled.unionByName(empty)
