@@ -120,3 +120,26 @@ def signups_by_email_domain(users: DataFrame) -> DataFrame:
     return with_domain.groupBy("domain").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_distinct(F.when(F.col("address") != "", F.col("address"))).alias("distinct_addresses"))
+
+
+def view_to_order_conversion(silver_events: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """Per product: users who viewed it, and those of them who placed a completed order
+    for it on or after the UTC day of their first view.
+
+    Both sides are reduced to one row per (user, product) before the join: the first
+    view day on the event side and the last completed order day on the order side.
+    """
+    keys = ["user_id", "product_id"]
+    views = (silver_events.where((F.col("action") == "view_item") & F.col("user_id").isNotNull()
+                                 & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy(F.col("user_id").cast("bigint").alias("user_id"),
+                      F.col("product_id").cast("bigint").alias("product_id"))
+             .agg(F.min("event_date").alias("first_view_day")))
+    bought = (silver_orders.where((F.col("status") == "completed") & F.col("user_id").isNotNull()
+                                  & F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy(*keys).agg(F.max("order_date").alias("last_order_day")))
+    joined = views.join(bought, keys, "left")
+    converted = F.col("last_order_day") >= F.col("first_view_day")
+    out = joined.groupBy("product_id").agg(F.count(F.lit(1)).alias("viewers"),
+                                           F.count_if(converted).alias("converted"))
+    return out.withColumn("conversion_rate", F.col("converted").cast("double") / F.col("viewers"))

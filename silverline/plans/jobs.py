@@ -241,3 +241,8 @@ def orders_events_product_merge(spark: SparkSession, tables_dir: str) -> DataFra
 
 def signups_by_email_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.signups_by_email_domain(tables.users(spark, tables_dir))
+
+
+def view_to_order_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.view_to_order_conversion(silver_events_frame(spark, tables_dir),
+                                              silver_orders_frame(spark, tables_dir))

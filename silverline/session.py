@@ -17,13 +17,29 @@ LAKE_SQL_SETTINGS = {
 }
 
 # Settings recommended for large runs; applied by ``build_session`` only.
+#
+# Sizing: input splits of 256 MiB keep scan tasks at a few seconds each. Shuffles
+# start from a generous partition count that adaptive execution coalesces down to
+# about 256 MiB per partition (an upper bound it can only lower), so the widest
+# shuffle of a full refresh (the event dedup, roughly a third of the input after
+# column pruning) still gets partitions that fit in executor memory, while small
+# reports collapse to a handful of tasks. Skewed join partitions are split at five
+# times the median. Streaming state lives in RocksDB with changelog checkpointing, so
+# the dedup state of billions of event ids stays off the JVM heap and checkpoints
+# only what changed.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.shuffle.partitions": "16384",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

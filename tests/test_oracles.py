@@ -60,6 +60,7 @@ JOBS = {
     "lenient_cast": steps.parsed_amounts,
     "json_decode": steps.decoded_messages,
     "json_roundtrip": steps.reencoded_events,
+    "view_to_order_conversion": jobs.view_to_order_conversion,
 }
 
 ORACLES = oracle_queries()
