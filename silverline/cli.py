@@ -54,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--trigger", default="1 minute")
     args = parser.parse_args(argv)
 
-    spark = build_session(f"silverline-{args.command}")
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession() or build_session(f"silverline-{args.command}")
     if args.command == "validate-configs":
         from silverline.sources.configs import config_validation, read_config_folder
 

@@ -27,7 +27,6 @@ from silverline.sinks.warehouse import CatalogWarehouse
 from silverline.sources.configs import config_validation
 from silverline.sources.database import Slicing
 from silverline.sources.layers import read_landed, read_layer
-from silverline.sources.topic import RetainedTopic
 from silverline.functions.json import EVENT_SCHEMA_DDL
 from silverline.streaming.bronze import StreamTarget, land_events, run_to_end
 from silverline.streaming.gold import read_changelog, stream_product_engagement, stream_window_counts
@@ -38,6 +37,11 @@ log = logging.getLogger(__name__)
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def cores(spark: SparkSession) -> int:
+    """State partitions for stateful streams: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def lake_warehouse(lake: Lake) -> CatalogWarehouse:
     """A catalog warehouse whose tables live under the lake's warehouse folder."""
     database = "wh_" + "".join(ch if ch.isalnum() else "_" for ch in lake.root.rsplit("/", 1)[-1])
@@ -153,7 +157,8 @@ def stream_silver_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep silver events from the topic as a stream; read back the appended rows."""
     lake = scratch_lake(spark, "stream_silver_events")
     target = StreamTarget.in_lake(lake, "silver", "events")
-    run_to_end(stream_silver_events(spark, tables.topic(tables_dir), target, AVAILABLE_NOW))
+    run_to_end(stream_silver_events(spark, tables.topic(tables_dir), target, AVAILABLE_NOW,
+                                    state_partitions=cores(spark)))
     return read_landed(spark, target.sink)
 
 
@@ -161,7 +166,8 @@ def stream_product_engagement_job(spark: SparkSession, tables_dir: str) -> DataF
     """Maintain product engagement from the topic; the latest counts per product."""
     lake = scratch_lake(spark, "stream_product_engagement")
     target = StreamTarget.in_lake(lake, "gold", "product_engagement")
-    run_to_end(stream_product_engagement(spark, tables.topic(tables_dir), target, AVAILABLE_NOW))
+    run_to_end(stream_product_engagement(spark, tables.topic(tables_dir), target, AVAILABLE_NOW,
+                                         state_partitions=cores(spark)))
     return read_changelog(spark, target.sink, ["product_id"])
 
 
@@ -170,10 +176,6 @@ def stream_windowed_action_counts_job(spark: SparkSession, tables_dir: str) -> D
     lake = scratch_lake(spark, "stream_window_counts")
     target = StreamTarget.in_lake(lake, "gold", "hourly_action_windows")
     run_to_end(stream_window_counts(spark, tables.topic(tables_dir), target,
-                                    trigger=AVAILABLE_NOW))
+                                    trigger=AVAILABLE_NOW, state_partitions=cores(spark)))
     return read_changelog(spark, target.sink, ["window_start", "action"]).select(
         "window_start", "window_end", "action", "events")
-
-
-def topic_of(path: str, max_files_per_trigger: int | None = None) -> RetainedTopic:
-    return RetainedTopic(path, max_files_per_trigger)

@@ -8,6 +8,7 @@ across restarts; readers that read the folder see only committed files.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,37 @@ class StreamTarget:
                                    f"{self.checkpoint} is missing")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Fix the number of state partitions of a stateful query started inside.
+
+    A stateful query keeps the shuffle partition count of its first start for its
+    whole life (it is stored in the checkpoint), so it is chosen here, about the
+    number of executor cores, rather than inherited from batch-sized settings.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start(df: DataFrame, target: StreamTarget, trigger: dict | None, name: str,
-          output_mode: str = "append", fmt: str = "parquet") -> StreamingQuery:
+          output_mode: str = "append", fmt: str = "parquet",
+          partitions: int | None = None) -> StreamingQuery:
     target.check_pairing(df.sparkSession)
     writer = (df.writeStream.format(fmt).outputMode(output_mode)
               .option("checkpointLocation", target.checkpoint)
               .option("path", target.sink).queryName(name))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def land_events(spark: SparkSession, topic, target: StreamTarget,

@@ -23,7 +23,7 @@ from silverline.operators import count_by_value
 from silverline.plans.events import ENGAGEMENT_ACTIONS, decode_records
 from silverline.session import apply_lake_settings
 from silverline.sources.layers import read_layer
-from silverline.streaming.bronze import StreamTarget
+from silverline.streaming.bronze import StreamTarget, state_partitions
 from silverline.streaming.silver import silver_event_stream
 
 BATCH_COLUMN = "batch_id"
@@ -36,14 +36,15 @@ def _changelog_writer(sink: str):
 
 
 def start_changelog(df: DataFrame, target: StreamTarget, trigger: dict | None,
-                    name: str) -> StreamingQuery:
+                    name: str, partitions: int | None = None) -> StreamingQuery:
     target.check_pairing(df.sparkSession)
     writer = (df.writeStream.outputMode("update").queryName(name)
               .option("checkpointLocation", target.checkpoint)
               .foreachBatch(_changelog_writer(target.sink)))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def latest_by_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,13 +59,13 @@ def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataF
 
 
 def stream_product_engagement(spark: SparkSession, topic, target: StreamTarget,
-                              trigger: dict | None = None,
-                              name: str = "product_engagement") -> StreamingQuery:
+                              trigger: dict | None = None, name: str = "product_engagement",
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Per-product engagement over first-seen events, updated every batch."""
     apply_lake_settings(spark)
     counts = (silver_event_stream(spark, topic).groupBy("product_id")
               .agg(*[c.alias(n) for n, c in count_by_value("action", ENGAGEMENT_ACTIONS).items()]))
-    return start_changelog(counts, target, trigger, name)
+    return start_changelog(counts, target, trigger, name, state_partitions)
 
 
 def _timed_events(spark: SparkSession, topic) -> DataFrame:
@@ -81,19 +82,23 @@ def _window_counts(events: DataFrame, width: str) -> DataFrame:
 
 def stream_window_counts(spark: SparkSession, topic, target: StreamTarget,
                          width: str = "1 hour", trigger: dict | None = None,
-                         name: str = "window_counts") -> StreamingQuery:
+                         name: str = "window_counts",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Tumbling event-time window counts per action; late records still update their window."""
     apply_lake_settings(spark)
-    return start_changelog(_window_counts(_timed_events(spark, topic), width), target, trigger, name)
+    return start_changelog(_window_counts(_timed_events(spark, topic), width), target, trigger,
+                           name, state_partitions)
 
 
 def stream_watermarked_window_counts(spark: SparkSession, topic, target: StreamTarget,
                                      width: str = "1 hour", lateness: str = "2 hours",
                                      trigger: dict | None = None,
-                                     name: str = "watermarked_window_counts") -> StreamingQuery:
+                                     name: str = "watermarked_window_counts",
+                                     state_partitions: int | None = None) -> StreamingQuery:
     """Window counts finalised once the watermark (max event time - lateness) passes them."""
     from silverline.streaming.bronze import start
 
     apply_lake_settings(spark)
     events = _timed_events(spark, topic).withWatermark("timestamp", lateness)
-    return start(_window_counts(events, width), target, trigger, name, output_mode="append")
+    return start(_window_counts(events, width), target, trigger, name, output_mode="append",
+                 partitions=state_partitions)

@@ -26,8 +26,9 @@ def silver_event_stream(spark: SparkSession, topic):
 
 
 def stream_silver_events(spark: SparkSession, topic, target: StreamTarget,
-                         trigger: dict | None = None,
-                         name: str = "silver_events") -> StreamingQuery:
+                         trigger: dict | None = None, name: str = "silver_events",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Append one row per first-seen event id to silver events."""
     apply_lake_settings(spark)
-    return start(silver_event_stream(spark, topic), target, trigger, name)
+    return start(silver_event_stream(spark, topic), target, trigger, name,
+                 partitions=state_partitions)
