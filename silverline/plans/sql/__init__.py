@@ -10,10 +10,20 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file in this package."""
+def _load(folder) -> dict[str, str]:
     out = {}
-    for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+    for item in sorted(folder.iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text(encoding="utf-8")
     return out
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text of the job's whole result, one ``.sql`` file per job."""
+    return _load(resources.files(__name__))
+
+
+def unstamped_queries() -> dict[str, str]:
+    """Job name -> SQL of every column except ``_processed_at``, for jobs that stamp rows
+    with their run time (``without_stamp/*.sql``)."""
+    return _load(resources.files(__name__) / "without_stamp")

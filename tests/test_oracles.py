@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from silverline.plans import jobs, lake_jobs, steps
-from silverline.plans.sql import oracle_queries
+from silverline.plans.sql import oracle_queries, unstamped_queries
 from tests.compare import duckdb_result, mismatches
 
 JOBS = {
@@ -86,3 +86,22 @@ def test_sorted_gold_is_in_presentation_order(spark, tables_dir):
     keys = [((r.order_date is not None, r.order_date), (r.status is not None, r.status or ""))
             for r in rows]
     assert keys == sorted(keys)
+
+
+UNSTAMPED = {"silver_orders": jobs.silver_orders_job, "silver_events": jobs.silver_events_job}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(UNSTAMPED))
+def test_silver_matches_reference_sql_apart_from_the_stamp(spark, data_root, name, table_set):
+    tables_dir = f"{data_root}/{table_set}"
+    got = UNSTAMPED[name](spark, tables_dir)
+    assert got.select("_processed_at").distinct().count() == 1
+    assert mismatches(got, duckdb_result(tables_dir, unstamped_queries()[name]),
+                      drop=("_processed_at",)) == []
+
+
+def test_top_five_are_the_most_viewed(spark, tables_dir):
+    top = jobs.top_products_by_views(spark, tables_dir).collect()
+    gold = sorted((r.views for r in jobs.engagement_frame(spark, tables_dir).collect()), reverse=True)
+    assert [r.views for r in top] == gold[:5]
