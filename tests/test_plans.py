@@ -37,3 +37,24 @@ def test_report_on_users_reads_only_email(spark, tables_dir):
 def test_top_products_uses_take_ordered(spark, tables_dir):
     plan = _plan(events.top_products(jobs.engagement_frame(spark, tables_dir), 5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_monthly_top_k_limits_rows_before_the_shuffle(spark, tables_dir):
+    plan = _plan(orders.monthly_top_products(jobs.silver_orders_frame(spark, tables_dir)))
+    assert "WindowGroupLimit" in plan
+
+
+def test_lake_views_answer_sql(spark, tables_dir, scratch_dir):
+    from silverline.layout import Lake
+    from silverline.plans import lake_jobs
+    from silverline.plans.refresh import refresh
+    from silverline.views import register_lake_views
+
+    lake = Lake(scratch_dir)
+    lake_jobs.stage_bronze(spark, tables_dir, lake)
+    refresh(spark, lake)
+    names = register_lake_views(spark, lake)
+    assert set(names) == {"bronze_orders", "bronze_events", "silver_orders", "silver_events",
+                          "gold_daily_sales", "gold_product_engagement"}
+    total = spark.sql("SELECT sum(total_orders) AS n FROM gold_daily_sales").first().n
+    assert total == spark.sql("SELECT count(order_id) AS n FROM silver_orders").first().n
