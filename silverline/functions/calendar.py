@@ -28,3 +28,17 @@ def hour_start_utc(ts: Column) -> Column:
 def month_start(day: Column) -> Column:
     """First day of the month of a ``DateType`` value (no zone involved)."""
     return F.trunc(day, "month")
+
+
+def local_micros(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, with no zone applied.
+
+    Built from the calendar day and the clock fields, so daylight-saving gaps of the
+    session zone never shift it.
+    """
+    day = F.unix_date(ts_ntz.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts_ntz)
+    return (day * F.lit(_MICROS_PER_DAY)
+            + F.hour(ts_ntz).cast("bigint") * F.lit(_MICROS_PER_HOUR)
+            + F.minute(ts_ntz).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import decode_event, encode_json, lenient_double
+from silverline.functions.calendar import local_micros
 from silverline.functions.json import EVENT_SCHEMA_DDL
 from silverline.layout import join_path
 from silverline.operators import (
@@ -143,8 +144,7 @@ def microsecond_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                   lake.bronze("event_times"))
     order_times = read_layer(spark, lake.bronze("order_times"))
     event_times = read_layer(spark, lake.bronze("event_times"))
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     return (order_times.select(F.lit("order").alias("source"), F.col("order_id").cast("string").alias("id"),
-                               F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")).alias("micros"))
+                               local_micros(F.col("order_date")).alias("micros"))
             .unionByName(event_times.select(F.lit("event").alias("source"), F.col("event_id").alias("id"),
                                             F.unix_micros("timestamp").alias("micros"))))

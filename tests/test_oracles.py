@@ -105,3 +105,19 @@ def test_top_five_are_the_most_viewed(spark, tables_dir):
     top = jobs.top_products_by_views(spark, tables_dir).collect()
     gold = sorted((r.views for r in jobs.engagement_frame(spark, tables_dir).collect()), reverse=True)
     assert [r.views for r in top] == gold[:5]
+
+
+ZONE_SENSITIVE = ["gold_daily_sales", "hourly_action_counts", "late_event_report", "timestamp_micros",
+                  "user_sessions", "signup_cohort_revenue", "stream_windowed_action_counts"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, tables_dir, name):
+    key = "spark.sql.session.timeZone"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        got = JOBS[name](spark, tables_dir)
+        assert mismatches(got, duckdb_result(tables_dir, ORACLES[name])) == []
+    finally:
+        spark.conf.set(key, previous)
