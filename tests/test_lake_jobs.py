@@ -194,3 +194,26 @@ def test_insert_only_merge_is_idempotent(spark, small_tables, scratch_dir):
     kept = set(before)
     assert kept <= set(tuple(r) for r in after.collect())
     assert merge_new_events(spark, path, new) == 0
+
+
+def test_late_redelivery_changes_neither_streaming_silver_nor_gold(spark, small_tables, scratch_dir):
+    from silverline.streaming.gold import read_changelog, stream_product_engagement
+    from silverline.streaming.silver import stream_silver_events
+
+    lake = Lake(scratch_dir)
+    folder = join_path(scratch_dir, "topic")
+    records = tables.records(spark, small_tables)
+    records.coalesce(1).write.parquet(join_path(folder, "a"))
+    topic = RetainedTopic(folder)
+    silver_target = StreamTarget.in_lake(lake, "silver", "events")
+    gold_target = StreamTarget.in_lake(lake, "gold", "product_engagement")
+    run_to_end(stream_silver_events(spark, topic, silver_target, NOW, state_partitions=4))
+    run_to_end(stream_product_engagement(spark, topic, gold_target, NOW, state_partitions=4))
+    silver_before = _multiset(read_landed(spark, silver_target.sink).drop("_processed_at"))
+    gold_before = _multiset(read_changelog(spark, gold_target.sink, ["product_id"]))
+    # The same records arrive again later: every one is a redelivery.
+    records.coalesce(1).write.parquet(join_path(folder, "b"))
+    run_to_end(stream_silver_events(spark, topic, silver_target, NOW, state_partitions=4))
+    run_to_end(stream_product_engagement(spark, topic, gold_target, NOW, state_partitions=4))
+    assert _multiset(read_landed(spark, silver_target.sink).drop("_processed_at")) == silver_before
+    assert _multiset(read_changelog(spark, gold_target.sink, ["product_id"])) == gold_before
