@@ -40,33 +40,19 @@ def data_file_count(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden sibling, then rename it."""
+    """Create a small text file atomically: write a hidden sibling, then rename it.
+
+    The target must not exist yet; nothing is ever overwritten or deleted.
+    """
     fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    if not fs.rename(tmp, hpath):
+        raise FileExistsError(path)

@@ -1,16 +1,16 @@
 """Compacting a table of many small Parquet files into few large ones.
 
-A compactable table is a folder of versions with a pointer file:
+A compactable table is a folder of versions with commit markers:
 
-    <table>/_current        names the version readers should use, e.g. "v-0002"
-    <table>/v-0001/ ...     Parquet files of one version
+    <table>/v-0001/ ...          Parquet files of one version
+    <table>/_versions/v-0001     marker written once that version is complete
 
 ``compact`` reads the current content (or, the first time, any folder of Parquet
 files such as a streaming sink, honouring its commit log), writes a new version with
-about ``target_file_bytes`` per file, and only then replaces the pointer. The pointer
-is one small file renamed into place, so a reader resolving it sees either the old
-version or the new one, never a mix. Old versions are left for readers that are
-still using them.
+about ``target_file_bytes`` per file, and only then adds its marker. Readers use the
+highest marked version, so they see either the old version or the new one, never a
+mix; a version whose write failed has no marker and is never read. Nothing is
+deleted: old versions stay for readers that are still using them.
 
 File count comes from the input's own file sizes (Spark's ``_metadata.file_size``)
 and the rewrite uses ``coalesce``, which merges input partitions without a shuffle.
@@ -27,16 +27,18 @@ from silverline import fs
 from silverline.layout import join_path
 from silverline.session import apply_lake_settings
 
-POINTER = "_current"
+MARKERS = "_versions"
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    text = fs.read_text(spark, join_path(table, POINTER))
-    return text.strip() if text else None
+    """The highest version with a commit marker, or None for a plain folder."""
+    marked = [name for name in fs.list_names(spark, join_path(table, MARKERS))
+              if name.startswith("v-")]
+    return max(marked) if marked else None
 
 
 def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The table's current version (via the pointer) or, if it has none, the folder itself."""
+    """The table's highest marked version or, if it has none, the folder itself."""
     version = current_version(spark, table)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(join_path(table, version) if version else table)
@@ -57,9 +59,10 @@ def compact(spark: SparkSession, source: str, table: str, target_file_bytes: int
     else:
         content = (spark.read if schema is None else spark.read.schema(schema)).parquet(source)
     files = max(1, math.ceil(_input_bytes(content) / max(1, target_file_bytes)))
-    previous = current_version(spark, table)
-    number = int(previous.split("-")[1]) + 1 if previous else 1
-    version = f"v-{number:04d}"
+    # Number past every version folder, including one left unmarked by a failed run.
+    taken = [int(name[2:]) for name in fs.list_names(spark, table)
+             if name.startswith("v-") and name[2:].isdigit()]
+    version = f"v-{max(taken, default=0) + 1:04d}"
     content.coalesce(files).write.mode("errorifexists").parquet(join_path(table, version))
-    fs.write_text(spark, join_path(table, POINTER), version)
+    fs.write_text(spark, join_path(table, MARKERS, version), version)
     return version
