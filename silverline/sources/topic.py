@@ -52,31 +52,43 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class RetainedTopic:
-    """Parquet records in Kafka's shape: the files in ``folder`` whose names match
-    ``file_pattern`` (a glob; all Parquet files by default)."""
+    """Parquet records in Kafka's shape at ``path``: a folder of files (optionally only
+    those whose names match ``file_pattern``), or one Parquet file."""
 
-    folder: str
+    path: str
     file_pattern: str = "*.parquet"
     max_files_per_trigger: int | None = None
     min_partitions: int | None = None
 
-    def _reader(self, reader):
-        reader = reader.schema(KAFKA_RECORD_DDL).option("pathGlobFilter", self.file_pattern)
-        return reader.option("recursiveFileLookup", "true")
+    def _location(self, spark: SparkSession) -> tuple[str, str]:
+        from silverline import fs
+
+        if fs.is_file(spark, self.path):
+            # A file source lists folders, so a single file is read as its folder
+            # filtered to that one name.
+            parent, name = self.path.rstrip("/").rsplit("/", 1)
+            return parent, name
+        return self.path, self.file_pattern
+
+    def _reader(self, spark: SparkSession, reader):
+        folder, pattern = self._location(spark)
+        reader = reader.schema(KAFKA_RECORD_DDL).option("pathGlobFilter", pattern)
+        return reader.option("recursiveFileLookup", "true"), folder
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Batch read. Like Kafka's ``minPartitions``: when the files split into fewer
         scan tasks than ``min_partitions`` (default: the cluster's parallelism), the raw
         records are spread round-robin first, so the CPU-heavy decode that follows
         runs on every core. Large archives already split finely and are left alone."""
-        records = self._reader(spark.read).parquet(self.folder)
+        reader, folder = self._reader(spark, spark.read)
+        records = reader.parquet(folder)
         wanted = self.min_partitions or spark.sparkContext.defaultParallelism
         if records.rdd.getNumPartitions() < wanted:
             records = records.repartition(wanted)
         return records
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = self._reader(spark.readStream)
+        reader, folder = self._reader(spark, spark.readStream)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.folder)
+        return reader.parquet(folder)

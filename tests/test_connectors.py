@@ -59,3 +59,12 @@ def test_sink_and_checkpoint_come_from_one_spec():
     target = StreamTarget.in_lake(Lake("s3a://lake"), "bronze", "events_stream")
     assert target.sink == "s3a://lake/bronze/retail/events_stream"
     assert target.checkpoint == "s3a://lake/_checkpoints/retail/bronze_events_stream"
+
+
+def test_retained_topic_reads_a_file_or_a_folder(spark, small_tables, scratch_dir):
+    from silverline.sources.topic import RetainedTopic
+
+    single = RetainedTopic(f"{small_tables}/event_messages.parquet").read(spark)
+    folder = f"{scratch_dir}/event_messages.parquet"
+    single.write.parquet(folder)
+    assert RetainedTopic(folder).read(spark).count() == single.count()
