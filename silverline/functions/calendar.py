@@ -42,3 +42,28 @@ def local_micros(ts_ntz: Column) -> Column:
             + F.hour(ts_ntz).cast("bigint") * F.lit(_MICROS_PER_HOUR)
             + F.minute(ts_ntz).cast("bigint") * F.lit(60_000_000)
             + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
+def _micros_from_nanos(nanos: Column) -> Column:
+    # Exact floor division in decimal arithmetic; a double cannot hold 19 digits.
+    return F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
+
+
+def instant_from_nanos(nanos: Column) -> Column:
+    """An instant from nanoseconds since the epoch, truncated to microseconds."""
+    return F.timestamp_micros(_micros_from_nanos(nanos))
+
+
+def local_from_nanos(nanos: Column) -> Column:
+    """A zone-less timestamp from nanoseconds since 1970-01-01 00:00, truncated to
+    microseconds, built from calendar fields so no session zone is applied."""
+    micros = _micros_from_nanos(nanos)
+    day_number = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
+    rest = micros - day_number * F.lit(_MICROS_PER_DAY)
+    day = F.date_from_unix_date(day_number.cast("int"))
+    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / F.lit(_MICROS_PER_HOUR)).cast("int"),
+        (F.pmod(rest, F.lit(_MICROS_PER_HOUR)) / F.lit(60_000_000)).cast("int"),
+        seconds)

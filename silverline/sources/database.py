@@ -92,15 +92,61 @@ class JdbcDatabase:
         return spark.read.jdbc(self.url, table, predicates=preds, properties=self.options())
 
 
+def nanosecond_columns(path: str) -> dict[str, bool]:
+    """Columns stored as ``TIMESTAMP(NANOS)`` in a local Parquet export, mapped to whether
+    they are instants (adjusted to UTC). Only the footer of one file is read."""
+    import glob
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    files = [local] if os.path.isfile(local) else sorted(
+        f for f in glob.glob(os.path.join(local, "**", "*.parquet"), recursive=True)
+        if not os.path.basename(f).startswith(("_", ".")))
+    if not files:
+        return {}
+    schema = pq.read_schema(files[0])
+    return {f.name: f.type.tz is not None for f in schema
+            if pa.types.is_timestamp(f.type) and f.type.unit == "ns"}
+
+
 @dataclass(frozen=True)
 class ParquetDatabase:
-    """A database export: table ``name`` is the Parquet file or folder ``<root>/<name>.parquet``."""
+    """A database export: table ``name`` is the Parquet file or folder ``<root>/<name>.parquet``.
+
+    Exports written with nanosecond timestamps (common from pandas) are read with
+    Spark's ``nanosAsLong`` switch, set on the session, and turned into microsecond
+    instants or zone-less timestamps; the detection reads one footer and works for
+    exports on the local file system.
+    """
 
     root: str
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{check_identifier(table)}.parquet"
 
+    def _read_whole(self, spark: SparkSession, table: str) -> DataFrame:
+        from pyspark.errors import AnalysisException
+
+        from silverline.functions.calendar import instant_from_nanos, local_from_nanos
+
+        path = self.path(table)
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as err:
+            if "TIMESTAMP(NANOS" not in str(err):
+                raise
+        nanos = nanosecond_columns(path)
+        if not nanos:
+            raise ValueError(f"{path} has nanosecond timestamps that could not be located")
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        raw = spark.read.parquet(path)
+        return raw.withColumns({
+            name: (instant_from_nanos(F.col(name)) if is_instant else local_from_nanos(F.col(name)))
+            for name, is_instant in nanos.items()})
+
     def has_table(self, spark: SparkSession, table: str) -> bool:
         from silverline import fs
 
@@ -110,7 +156,7 @@ class ParquetDatabase:
             return False
 
     def read(self, spark: SparkSession, table: str, slicing: Slicing | None = None) -> DataFrame:
-        whole = spark.read.parquet(self.path(table))
+        whole = self._read_whole(spark, table)
         if slicing is None:
             return whole
         parts = [whole.where(F.expr(p)) for p in

@@ -68,3 +68,29 @@ def test_retained_topic_reads_a_file_or_a_folder(spark, small_tables, scratch_di
     folder = f"{scratch_dir}/event_messages.parquet"
     single.write.parquet(folder)
     assert RetainedTopic(folder).read(spark).count() == single.count()
+
+
+def test_nanosecond_exports_become_microsecond_timestamps(spark, scratch_dir):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from silverline.sources.database import ParquetDatabase
+
+    frame = pd.DataFrame({
+        "id": [1, 2, 3],
+        "local": pd.to_datetime(["2025-03-09 02:30:00.123456789", "1969-12-31 23:59:59.999999999", None]),
+        "instant": pd.to_datetime(["2025-01-01 00:00:00.000001999", "2025-06-30 23:59:59.999999", None],
+                                  format="ISO8601").tz_localize("UTC"),
+    })
+    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False),
+                   f"{scratch_dir}/legacy.parquet", version="2.6", coerce_timestamps=None)
+    df = ParquetDatabase(scratch_dir).read(spark, "legacy")
+    assert [f.dataType.simpleString() for f in df.schema] == ["bigint", "timestamp_ntz", "timestamp"]
+    rows = {r.id: r for r in df.collect()}
+    assert rows[1].local == dt.datetime(2025, 3, 9, 2, 30, 0, 123456)
+    assert rows[2].local == dt.datetime(1969, 12, 31, 23, 59, 59, 999999)
+    assert rows[1].instant.astimezone(dt.timezone.utc) == dt.datetime(2025, 1, 1, 0, 0, 0, 1, tzinfo=dt.timezone.utc)
+    assert rows[3].local is None and rows[3].instant is None
