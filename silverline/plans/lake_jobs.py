@@ -29,7 +29,12 @@ from silverline.sources.database import Slicing
 from silverline.sources.layers import read_landed, read_layer
 from silverline.functions.json import EVENT_SCHEMA_DDL
 from silverline.streaming.bronze import StreamTarget, land_events, run_to_end
-from silverline.streaming.gold import read_changelog, stream_product_engagement, stream_window_counts
+from silverline.streaming.gold import (
+    read_changelog,
+    stream_late_event_report,
+    stream_product_engagement,
+    stream_window_counts,
+)
 from silverline.streaming.silver import stream_silver_events
 
 log = logging.getLogger(__name__)
@@ -179,3 +184,12 @@ def stream_windowed_action_counts_job(spark: SparkSession, tables_dir: str) -> D
                                     trigger=AVAILABLE_NOW, state_partitions=cores(spark)))
     return read_changelog(spark, target.sink, ["window_start", "action"]).select(
         "window_start", "window_end", "action", "events")
+
+
+def stream_late_event_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lateness report maintained from the topic as a stream; latest row per day."""
+    lake = scratch_lake(spark, "stream_late_events")
+    target = StreamTarget.in_lake(lake, "gold", "late_events")
+    run_to_end(stream_late_event_report(spark, tables.topic(tables_dir), target, AVAILABLE_NOW,
+                                        state_partitions=cores(spark)))
+    return read_changelog(spark, target.sink, ["event_date"])

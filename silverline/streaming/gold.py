@@ -102,3 +102,24 @@ def stream_watermarked_window_counts(spark: SparkSession, topic, target: StreamT
     events = _timed_events(spark, topic).withWatermark("timestamp", lateness)
     return start(_window_counts(events, width), target, trigger, name, output_mode="append",
                  partitions=state_partitions)
+
+
+def stream_late_event_report(spark: SparkSession, topic, target: StreamTarget,
+                             trigger: dict | None = None, name: str = "late_events",
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Per UTC event day: records, records that arrived on a later day, and the largest
+    delay, updated every batch so lateness is watched as it happens."""
+    from silverline.functions import decode_event, utc_date
+
+    apply_lake_settings(spark)
+    records = topic.read_stream(spark)
+    timed = (records.select(F.col("timestamp").alias("arrival"),
+                            decode_event(F.col("value"))["timestamp"].alias("event_time"))
+             .where(F.col("event_time").isNotNull()))
+    event_date = utc_date(F.col("event_time"))
+    delay = (F.unix_micros(F.col("arrival")) - F.unix_micros(F.col("event_time"))) / F.lit(1e6)
+    report = timed.groupBy(event_date.alias("event_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(utc_date(F.col("arrival")) > event_date).alias("arrived_later"),
+        F.max(delay).alias("max_delay_seconds"))
+    return start_changelog(report, target, trigger, name, state_partitions)

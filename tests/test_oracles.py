@@ -61,6 +61,7 @@ JOBS = {
     "json_decode": steps.decoded_messages,
     "json_roundtrip": steps.reencoded_events,
     "view_to_order_conversion": jobs.view_to_order_conversion,
+    "stream_late_event_report": lake_jobs.stream_late_event_report_job,
 }
 
 ORACLES = oracle_queries()
