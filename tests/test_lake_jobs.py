@@ -217,3 +217,17 @@ def test_late_redelivery_changes_neither_streaming_silver_nor_gold(spark, small_
     run_to_end(stream_product_engagement(spark, topic, gold_target, NOW, state_partitions=4))
     assert _multiset(read_landed(spark, silver_target.sink).drop("_processed_at")) == silver_before
     assert _multiset(read_changelog(spark, gold_target.sink, ["product_id"])) == gold_before
+
+
+def test_bounded_redelivery_window_keeps_ids_within_it_unique(spark, small_tables, scratch_dir):
+    from silverline.streaming.silver import stream_silver_events
+
+    lake = Lake(scratch_dir)
+    target = StreamTarget.in_lake(lake, "silver", "events")
+    run_to_end(stream_silver_events(spark, tables.topic(small_tables), target, NOW,
+                                    state_partitions=4, redelivery_window="3650 days"))
+    streamed = read_landed(spark, target.sink)
+    batch = events.clean_events(events.decode_records(tables.records(spark, small_tables)))
+    # A window longer than the topic's history behaves like the unbounded dedup.
+    assert streamed.count() == batch.count()
+    assert streamed.groupBy("event_id").count().where("count > 1").count() == 0
