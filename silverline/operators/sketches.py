@@ -32,7 +32,10 @@ def _summaries(column: str, k: int):
                 continue
             counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counters) > k:
-                floor = int(np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1])
+                # The (k+1)-th largest counter: lowering every counter by it leaves at
+                # most k positive ones.
+                cut = len(counters) - k - 1
+                floor = int(np.partition(counters.to_numpy(), cut)[cut])
                 counters = counters - floor
                 counters = counters[counters > 0]
         items = pd.DataFrame({"item": counters.index.astype("int64"),

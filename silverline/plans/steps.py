@@ -144,7 +144,9 @@ def microsecond_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                   lake.bronze("event_times"))
     order_times = read_layer(spark, lake.bronze("order_times"))
     event_times = read_layer(spark, lake.bronze("event_times"))
-    return (order_times.select(F.lit("order").alias("source"), F.col("order_id").cast("string").alias("id"),
-                               local_micros(F.col("order_date")).alias("micros"))
-            .unionByName(event_times.select(F.lit("event").alias("source"), F.col("event_id").alias("id"),
-                                            F.unix_micros("timestamp").alias("micros"))))
+    orders_part = order_times.select(F.lit("order").alias("source"),
+                                     F.col("order_id").cast("string").alias("id"),
+                                     local_micros(F.col("order_date")).alias("micros"))
+    events_part = event_times.select(F.lit("event").alias("source"), F.col("event_id").alias("id"),
+                                     F.unix_micros("timestamp").alias("micros"))
+    return orders_part.unionByName(events_part)
