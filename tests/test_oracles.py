@@ -62,6 +62,7 @@ JOBS = {
     "json_roundtrip": steps.reencoded_events,
     "view_to_order_conversion": jobs.view_to_order_conversion,
     "stream_late_event_report": lake_jobs.stream_late_event_report_job,
+    "medallion_refresh": lake_jobs.medallion_refresh_job,
 }
 
 ORACLES = oracle_queries()
@@ -89,7 +90,9 @@ def test_sorted_gold_is_in_presentation_order(spark, tables_dir):
     assert keys == sorted(keys)
 
 
-UNSTAMPED = {"silver_orders": jobs.silver_orders_job, "silver_events": jobs.silver_events_job}
+UNSTAMPED = {"silver_orders": jobs.silver_orders_job, "silver_events": jobs.silver_events_job,
+             "parquet_overwrite": steps.silver_overwritten_twice,
+             "processed_at": steps.stamped_orders}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
