@@ -231,3 +231,59 @@ def test_bounded_redelivery_window_keeps_ids_within_it_unique(spark, small_table
     # A window longer than the topic's history behaves like the unbounded dedup.
     assert streamed.count() == batch.count()
     assert streamed.groupBy("event_id").count().where("count > 1").count() == 0
+
+
+def _expected_config_rows(files):
+    """The config rules restated in plain Python, file by file."""
+    import yaml
+
+    out = {}
+    for name, content in files:
+        if not name.endswith(".yaml"):
+            out[name] = ("ignored", None, None, None)
+            continue
+        try:
+            doc = yaml.safe_load(content)
+        except yaml.YAMLError:
+            out[name] = ("invalid", None, None, None)
+            continue
+        if doc is None:
+            out[name] = ("empty", None, None, None)
+        elif not isinstance(doc, dict):
+            out[name] = ("invalid", None, None, None)
+        else:
+            sources = doc.get("sources") or []
+            tables_ = sum(len(s.get("tables") or []) for s in sources if s.get("type") == "database")
+            others = sum(1 for s in sources if s.get("type") != "database")
+            out[name] = ("loaded", doc.get("domain", "default_domain"), tables_, others)
+    return out
+
+
+def test_config_folder_statuses_match_the_rules(spark, tables_dir):
+    files = [(r.file_name, r.content) for r in tables.configs(spark, tables_dir).collect()]
+    got = {r.file_name: (r.status, r.domain, r.database_tables, r.other_sources)
+           for r in lake_jobs.config_validation_job(spark, tables_dir).collect()}
+    assert got == _expected_config_rows(files)
+
+
+def test_config_ingest_reports_one_row_per_database_table_entry(spark, tables_dir):
+    import yaml
+
+    expected = []
+    for r in tables.configs(spark, tables_dir).collect():
+        if not r.file_name.endswith(".yaml"):
+            continue
+        try:
+            doc = yaml.safe_load(r.content)
+        except yaml.YAMLError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        for source in doc.get("sources") or []:
+            if source.get("type") == "database":
+                for t in source.get("tables") or []:
+                    expected.append((doc.get("domain", "default_domain"), t["table_name"],
+                                     f"{t['destination_path']}{t['table_name']}.parquet"))
+    got = [(r.domain, r.table_name, r.destination) for r in
+           lake_jobs.config_ingest_job(spark, tables_dir).collect()]
+    assert sorted(got) == sorted(expected)
