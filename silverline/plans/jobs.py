@@ -127,6 +127,10 @@ def new_vs_returning_buyers_daily(spark: SparkSession, tables_dir: str) -> DataF
     return orders.new_vs_returning_buyers(silver_orders_frame(spark, tables_dir))
 
 
+def product_repurchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.product_repurchase_intervals(silver_orders_frame(spark, tables_dir))
+
+
 def orders_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.orders_quality_report(tables.orders(spark, tables_dir),
                                         tables.users(spark, tables_dir))

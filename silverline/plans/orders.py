@@ -111,6 +111,27 @@ def new_vs_returning_buyers(silver: DataFrame) -> DataFrame:
                       (F.col("buyers") - F.col("new_buyers")).alias("returning_buyers"))
 
 
+def product_repurchase_intervals(silver: DataFrame) -> DataFrame:
+    """Per product: buyers who placed completed orders for it on two or more distinct
+    days, and the mean number of days between their consecutive order days.
+
+    The mean gap between consecutive distinct days is (last - first) / (days - 1), so
+    each (buyer, product) pair needs only a first day, a last day and a day count, all
+    mergeable in the map-side partial aggregate; no per-buyer ordering is needed.
+    """
+    completed = silver.where((F.col("status") == "completed") & F.col("user_id").isNotNull()
+                             & F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    pairs = completed.groupBy("user_id", "product_id").agg(
+        F.count_distinct("order_date").alias("days"),
+        F.min("order_date").alias("first_day"),
+        F.max("order_date").alias("last_day"))
+    repeat = pairs.where(F.col("days") >= 2).withColumn(
+        "gap", F.datediff("last_day", "first_day") / (F.col("days") - 1))
+    return repeat.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("repeat_buyers"),
+        F.avg("gap").alias("mean_gap_days"))
+
+
 def orders_quarantine(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not reach silver, unchanged, with why it was dropped.
 

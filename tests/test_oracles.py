@@ -63,6 +63,7 @@ JOBS = {
     "view_to_order_conversion": jobs.view_to_order_conversion,
     "stream_late_event_report": lake_jobs.stream_late_event_report_job,
     "medallion_refresh": lake_jobs.medallion_refresh_job,
+    "product_repurchase_intervals": jobs.product_repurchase_intervals,
 }
 
 ORACLES = oracle_queries()
