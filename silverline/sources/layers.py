@@ -20,7 +20,7 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        raise LayerMissing(f"nothing to read at {path}: {err.getErrorClass()}") from err
+        raise LayerMissing(f"nothing to read at {path}: {err.getCondition()}") from err
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -36,4 +36,4 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str | None
     try:
         return reader.parquet(path)
     except AnalysisException as err:
-        raise LayerMissing(f"nothing landed at {path}: {err.getErrorClass()}") from err
+        raise LayerMissing(f"nothing landed at {path}: {err.getCondition()}") from err
