@@ -287,3 +287,40 @@ def test_config_ingest_reports_one_row_per_database_table_entry(spark, tables_di
     got = [(r.domain, r.table_name, r.destination) for r in
            lake_jobs.config_ingest_job(spark, tables_dir).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def _topic_batch(spark, folder, name, events_):
+    # Made-up topic records for the test: one JSON event per record.
+    rows = [("web_events", 0, i, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc), 0, None,
+             bytearray(json.dumps({"event_id": f"evt_{name}_{i}", "user_id": 1, "product_id": 1,
+                                   "action": "view_item", "timestamp": ts}).encode()))
+            for i, ts in enumerate(events_)]
+    from silverline.sources.topic import KAFKA_RECORD_DDL
+
+    spark.createDataFrame(rows, KAFKA_RECORD_DDL).coalesce(1).write.parquet(join_path(folder, name))
+
+
+def test_watermark_finalises_windows_and_drops_records_later_than_it(spark, scratch_dir):
+    from silverline.streaming.gold import stream_watermarked_window_counts
+
+    lake = Lake(scratch_dir)
+    folder = join_path(scratch_dir, "topic")
+    target = StreamTarget.in_lake(lake, "gold", "windows")
+    topic = RetainedTopic(folder, max_files_per_trigger=1)
+
+    def run():
+        run_to_end(stream_watermarked_window_counts(spark, topic, target, lateness="2 hours",
+                                                    trigger=NOW, state_partitions=2))
+
+    _topic_batch(spark, folder, "a", ["2025-01-01T10:15:00", "2025-01-01T10:45:00"])
+    _topic_batch(spark, folder, "b", ["2025-01-01T15:10:00"])
+    _topic_batch(spark, folder, "c", ["2025-01-01T20:00:00"])
+    _topic_batch(spark, folder, "d", ["2025-01-01T20:30:00", "2025-01-01T09:30:00"])
+    run()
+    got = {(r.window_start.astimezone(dt.timezone.utc).hour, r.events)
+           for r in read_landed(spark, target.sink).collect()}
+    # A batch drops input older than the watermark reached by the batches before the
+    # previous one (08:45, 13:10, 18:00 after a, b, c). 10:00 counts both on-time
+    # records; 09:30 arrives in d, past 13:10, and is dropped; 15:00 is final once the
+    # watermark passes 16:00; 20:00 stays open.
+    assert got == {(10, 2), (15, 1)}
