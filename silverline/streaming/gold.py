@@ -7,7 +7,10 @@ is the latest version of every key (``latest_by_key``), a single grouped aggrega
 over the changelog.
 
 Watermarked window counts instead use append mode: a window is written once, when
-the watermark passes its end, and records later than the watermark are dropped.
+the watermark (latest event time seen minus the allowed lateness) passes its end.
+Records older than the watermark are dropped; each micro-batch filters its input by
+the watermark that was current when the batch before it started, so a record is
+certain to be dropped only once that older watermark has passed it.
 """
 
 from __future__ import annotations
