@@ -110,13 +110,31 @@ def normalized_email(email):
     return F.lower(F.regexp_replace(email, _EDGE_BLANKS, ""))
 
 
+def email_domain(address):
+    """Text after the last '@' of a normalised address; null without '@' or after it."""
+    domain = F.substring_index(address, "@", -1)
+    return F.when(address.contains("@") & (domain != ""), domain)
+
+
+def clean_users(bronze_users: DataFrame, at=None) -> DataFrame:
+    """Bronze accounts -> silver accounts: one row per user_id (smallest copy kept), the
+    email as stored plus its normalised form and domain, and the signup day."""
+    from silverline.operators import deduplicate, stamp
+
+    users = deduplicate(bronze_users.select("user_id", "email", "signup_date"), ["user_id"])
+    address = normalized_email(F.col("email"))
+    return stamp(users.select(
+        "user_id", "email",
+        F.when(address != "", address).alias("email_normalized"),
+        email_domain(address).alias("email_domain"),
+        "signup_date",
+        F.col("signup_date").cast("date").alias("signup_day")), at=at)
+
+
 def signups_by_email_domain(users: DataFrame) -> DataFrame:
     """Accounts per email domain; addresses compared without case or edge blanks."""
     address = normalized_email(F.col("email"))
-    domain = F.substring_index(address, "@", -1)
-    has_domain = address.contains("@") & (domain != "")
-    with_domain = users.select(address.alias("address"),
-                               F.when(has_domain, domain).alias("domain"))
+    with_domain = users.select(address.alias("address"), email_domain(address).alias("domain"))
     return with_domain.groupBy("domain").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_distinct(F.when(F.col("address") != "", F.col("address"))).alias("distinct_addresses"))

@@ -91,6 +91,13 @@ def bronze_events_backfill_job(spark: SparkSession, tables_dir: str) -> DataFram
     return read_layer(spark, lake.bronze("events_stream"))
 
 
+def silver_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite silver/users from the accounts snapshot; return it as written."""
+    lake = scratch_lake(spark, "silver_users")
+    write_counted(customers.clean_users(tables.users(spark, tables_dir)), lake.silver("users"))
+    return read_layer(spark, lake.silver("users"))
+
+
 def orders_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows dropped on the way to silver next to silver/orders."""
     lake = scratch_lake(spark, "orders_quarantine")

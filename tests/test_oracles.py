@@ -93,7 +93,8 @@ def test_sorted_gold_is_in_presentation_order(spark, tables_dir):
 
 UNSTAMPED = {"silver_orders": jobs.silver_orders_job, "silver_events": jobs.silver_events_job,
              "parquet_overwrite": steps.silver_overwritten_twice,
-             "processed_at": steps.stamped_orders}
+             "processed_at": steps.stamped_orders,
+             "silver_users": jobs.silver_users_job}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
