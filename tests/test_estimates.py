@@ -44,3 +44,19 @@ def test_quantiles_rank_within_one_percent(spark, tables_dir):
         for row in check.collect():
             slack = 0.01 * row.n + 1
             assert row.lo - slack <= q * row.n <= row.hi + slack
+
+
+def test_heavy_hitters_on_real_views(spark, tables_dir):
+    silver = jobs.silver_events_frame(spark, tables_dir)
+    views = silver.where((F.col("action") == "view_item") & F.col("product_id").isNotNull())
+    total = views.count()
+    exact = {r.product_id: r["count"] for r in views.groupBy("product_id").count().collect()}
+    found = {r.product_id: r for r in estimates.heavy_hitter_products(silver).collect()}
+    for product, count in exact.items():
+        if count >= 0.01 * total:
+            assert product in found
+        if count < 0.009 * total:
+            assert product not in found
+    for product, row in found.items():
+        assert abs(row.views_estimate - exact[product]) <= 0.001 * total
+        assert abs(row.share - row.views_estimate / total) < 1e-12
