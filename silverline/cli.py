@@ -31,27 +31,28 @@ def _jdbc_properties(args) -> dict[str, str]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="silverline")
-    parser.add_argument("--user-env", default="DB_USER")
-    parser.add_argument("--password-env", default="DB_PASSWORD")
-    parser.add_argument("--driver", default=None)
+    parser = argparse.ArgumentParser(prog="silverline", description="Run retail lakehouse jobs.")
+    parser.add_argument("--user-env", default="DB_USER", help="variable holding the JDBC user")
+    parser.add_argument("--password-env", default="DB_PASSWORD",
+                        help="variable holding the JDBC password")
+    parser.add_argument("--driver", default=None, help="JDBC driver class")
     sub = parser.add_subparsers(dest="command", required=True)
-    validate = sub.add_parser("validate-configs")
-    validate.add_argument("--configs", required=True)
-    ingest = sub.add_parser("ingest")
-    ingest.add_argument("--configs", required=True)
-    ingest.add_argument("--lake", required=True)
+    validate = sub.add_parser("validate-configs", help="report the load status of every config file")
+    validate.add_argument("--configs", required=True, help="config folder")
+    ingest = sub.add_parser("ingest", help="snapshot every configured database table into bronze")
+    ingest.add_argument("--configs", required=True, help="config folder")
+    ingest.add_argument("--lake", required=True, help="lake root URI")
     source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--jdbc-url")
-    source.add_argument("--export-dir")
-    refresh_cmd = sub.add_parser("refresh")
-    refresh_cmd.add_argument("--lake", required=True)
-    refresh_cmd.add_argument("--warehouse-jdbc")
-    land = sub.add_parser("land-events")
-    land.add_argument("--lake", required=True)
-    land.add_argument("--brokers", required=True)
-    land.add_argument("--topic", required=True)
-    land.add_argument("--trigger", default="1 minute")
+    source.add_argument("--jdbc-url", help="source database URL")
+    source.add_argument("--export-dir", help="folder of <table>.parquet exports")
+    refresh_cmd = sub.add_parser("refresh", help="rebuild silver and gold, optionally publish gold")
+    refresh_cmd.add_argument("--lake", required=True, help="lake root URI")
+    refresh_cmd.add_argument("--warehouse-jdbc", help="warehouse URL to publish gold to")
+    land = sub.add_parser("land-events", help="stream the event topic into bronze until stopped")
+    land.add_argument("--lake", required=True, help="lake root URI")
+    land.add_argument("--brokers", required=True, help="Kafka bootstrap servers")
+    land.add_argument("--topic", required=True, help="topic name")
+    land.add_argument("--trigger", default="1 minute", help="micro-batch interval")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
