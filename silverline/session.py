@@ -44,6 +44,30 @@ SCALE_SETTINGS = {
 }
 
 
+def object_store_settings(endpoint: str, access_key_env: str = "LAKE_ACCESS_KEY",
+                          secret_key_env: str = "LAKE_SECRET_KEY", path_style: bool = True,
+                          ssl: bool | None = None) -> dict[str, str]:
+    """Settings for an S3-compatible object store as the lake (``s3a://`` URIs).
+
+    Keys are read from the named environment variables, never passed as values. For
+    self-hosted stores the endpoint is usually addressed path-style; TLS follows the
+    endpoint's scheme unless ``ssl`` is given. Pass the result as ``build_session(extra=...)``.
+    """
+    import os
+
+    use_ssl = endpoint.startswith("https://") if ssl is None else ssl
+    settings = {
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true" if path_style else "false",
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": "true" if use_ssl else "false",
+    }
+    if os.environ.get(access_key_env) and os.environ.get(secret_key_env):
+        settings["spark.hadoop.fs.s3a.access.key"] = os.environ[access_key_env]
+        settings["spark.hadoop.fs.s3a.secret.key"] = os.environ[secret_key_env]
+    return settings
+
+
 def apply_lake_settings(spark: SparkSession) -> None:
     """Set the Parquet timestamp settings on an existing session (idempotent)."""
     for key, value in LAKE_SQL_SETTINGS.items():

@@ -94,3 +94,17 @@ def test_nanosecond_exports_become_microsecond_timestamps(spark, scratch_dir):
     assert rows[2].local == dt.datetime(1969, 12, 31, 23, 59, 59, 999999)
     assert rows[1].instant.astimezone(dt.timezone.utc) == dt.datetime(2025, 1, 1, 0, 0, 0, 1, tzinfo=dt.timezone.utc)
     assert rows[3].local is None and rows[3].instant is None
+
+
+def test_object_store_settings_take_keys_from_the_environment(monkeypatch):
+    from silverline.session import object_store_settings
+
+    # Made-up credentials for the test.
+    monkeypatch.setenv("TEST_LAKE_KEY", "key-for-test")
+    monkeypatch.setenv("TEST_LAKE_SECRET", "secret-for-test")
+    conf = object_store_settings("http://store:9000", "TEST_LAKE_KEY", "TEST_LAKE_SECRET")
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert conf["spark.hadoop.fs.s3a.access.key"] == "key-for-test"
+    assert "spark.hadoop.fs.s3a.access.key" not in object_store_settings("https://s3", "NO_SUCH", "NONE")
