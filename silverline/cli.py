@@ -16,7 +16,7 @@ import os
 import sys
 
 from silverline.layout import Lake
-from silverline.session import build_session
+from silverline.session import build_session, object_store_settings
 
 
 def _jdbc_properties(args) -> dict[str, str]:
@@ -36,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--password-env", default="DB_PASSWORD",
                         help="variable holding the JDBC password")
     parser.add_argument("--driver", default=None, help="JDBC driver class")
+    parser.add_argument("--object-store-endpoint", default=None,
+                        help="S3-compatible endpoint for s3a:// lakes (keys from "
+                             "LAKE_ACCESS_KEY / LAKE_SECRET_KEY)")
     sub = parser.add_subparsers(dest="command", required=True)
     validate = sub.add_parser("validate-configs", help="report the load status of every config file")
     validate.add_argument("--configs", required=True, help="config folder")
@@ -57,7 +60,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession() or build_session(f"silverline-{args.command}")
+    extra = object_store_settings(args.object_store_endpoint) if args.object_store_endpoint else None
+    spark = SparkSession.getActiveSession() or build_session(f"silverline-{args.command}",
+                                                             extra=extra)
     if args.command == "validate-configs":
         from silverline.sources.configs import config_validation, read_config_folder
 
