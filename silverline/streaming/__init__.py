@@ -9,6 +9,7 @@ retained and stop, or a processing-time interval to run until stopped).
 from silverline.streaming.bronze import StreamTarget, land_events
 from silverline.streaming.gold import (
     latest_by_key,
+    stream_late_event_report,
     stream_product_engagement,
     stream_watermarked_window_counts,
     stream_window_counts,
@@ -19,6 +20,7 @@ __all__ = [
     "StreamTarget",
     "land_events",
     "latest_by_key",
+    "stream_late_event_report",
     "stream_product_engagement",
     "stream_silver_events",
     "stream_watermarked_window_counts",
