@@ -40,9 +40,10 @@ def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[s
     check_identifier(column)
     if slices < 1:
         raise ValueError("slices must be at least 1")
-    if slices == 1 or upper <= lower:
+    # No more slices than distinct values in the range.
+    slices = min(slices, max(upper - lower, 1))
+    if slices == 1:
         return ["1 = 1"]
-    slices = min(slices, upper - lower)
     stride = (upper - lower) / slices
     bounds = [int(lower + round(i * stride)) for i in range(1, slices)]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]

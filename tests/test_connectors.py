@@ -108,3 +108,8 @@ def test_object_store_settings_take_keys_from_the_environment(monkeypatch):
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert conf["spark.hadoop.fs.s3a.access.key"] == "key-for-test"
     assert "spark.hadoop.fs.s3a.access.key" not in object_store_settings("https://s3", "NO_SUCH", "NONE")
+
+
+def test_narrow_ranges_give_fewer_slices():
+    assert slice_predicates("id", 0, 1, 2) == ["1 = 1"]
+    assert slice_predicates("id", 0, 2, 5) == ["id < 1 OR id IS NULL", "id >= 1"]
