@@ -58,3 +58,13 @@ def test_lake_views_answer_sql(spark, tables_dir, scratch_dir):
                           "gold_daily_sales", "gold_product_engagement"}
     total = spark.sql("SELECT sum(total_orders) AS n FROM gold_daily_sales").first().n
     assert total == spark.sql("SELECT count(order_id) AS n FROM silver_orders").first().n
+
+
+def test_each_payload_is_parsed_with_the_full_schema_once(spark, tables_dir):
+    import re
+
+    plan = _plan(jobs.bronze_events_frame(spark, tables_dir))
+    schemas = set(re.findall(r"from_json\(((?:StructField\([^)]*\), )+)", plan))
+    # One distinct parse: all five fields together, never a pruned single-field parse.
+    assert len(schemas) == 1
+    assert next(iter(schemas)).count("StructField(") == 5
