@@ -74,3 +74,41 @@ def test_encode_decode_round_trip(spark, rows):
     back = (df.select(encode_json(*df.columns).alias("value"))
             .select(decode_event(F.col("value")).alias("e")).select("e.*"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def _sessions_by_brute_force(rows, gap):
+    out = []
+    for user in {u for u, _ in rows}:
+        times = sorted(t for u, t in rows if u == user)
+        start = prev = None
+        count = 0
+        for t in times:
+            if prev is not None and t - prev > gap:
+                out.append((user, start, prev, count))
+                start, count = None, 0
+            if start is None:
+                start = t
+            prev = t
+            count += 1
+        out.append((user, start, prev, count))
+    return sorted(out)
+
+
+session_rows = st.lists(
+    st.tuples(st.integers(1, 3),
+              st.integers(0, 3 * 24 * 60).map(lambda m: dt.datetime(2025, 1, 1, tzinfo=UTC)
+                                              + dt.timedelta(minutes=m))),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(session_rows, st.sampled_from([1800, 3600, 86_400]))
+def test_sessions_match_brute_force(spark, rows, bucket_seconds):
+    from silverline.operators.sessions import sessionize
+
+    df = spark.createDataFrame(rows, "user_id int, timestamp timestamp")
+    got = sessionize(df, "user_id", "timestamp", 30 * 60, {"events": F.lit(1)},
+                     bucket_seconds=bucket_seconds)
+    result = sorted((r.user_id, r.session_start.astimezone(UTC), r.session_end.astimezone(UTC),
+                     r.events) for r in got.collect())
+    assert result == _sessions_by_brute_force(rows, dt.timedelta(minutes=30))
