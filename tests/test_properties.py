@@ -112,3 +112,23 @@ def test_sessions_match_brute_force(spark, rows, bucket_seconds):
     result = sorted((r.user_id, r.session_start.astimezone(UTC), r.session_end.astimezone(UTC),
                      r.events) for r in got.collect())
     assert result == _sessions_by_brute_force(rows, dt.timedelta(minutes=30))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 400)), min_size=200, max_size=1500),
+       st.integers(1, 5))
+def test_frequent_items_bounds_hold_when_summaries_are_pruned(spark, values, partitions):
+    from collections import Counter
+
+    from silverline.operators.sketches import frequent_items
+
+    support, tolerance = 0.1, 0.05  # summaries of at most 80 counters per task
+    df = spark.createDataFrame([(v,) for v in values], "item_id int").repartition(partitions)
+    found = {r.item: r.estimate for r in frequent_items(df, "item_id", support, tolerance).collect()}
+    exact, total = Counter(values), len(values)
+    for item, count in exact.items():
+        if count >= support * total:
+            assert item in found
+    for item, estimate in found.items():
+        assert exact[item] - total / 81 <= estimate <= exact[item]
+        assert exact[item] >= (support - tolerance / 2) * total
