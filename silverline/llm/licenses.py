@@ -50,8 +50,13 @@ NOTICES = [
 def _shingles(text: Column) -> Column:
     """Hashes of a text's five-word runs, in order; words are letters and digits, lower-cased."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    return F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, SHINGLE), " ")))
+
+    def runs(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - SHINGLE + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(found, at, SHINGLE), " ")))
+
+    # Through an array of one, so that the text is split once and not for every run.
+    return F.transform(F.array(words), runs)[0]
 
 
 def _signature(shingles: Column, bands: int) -> Column:
@@ -89,37 +94,51 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     """
     spark = docs.sparkSession
     notices = notices or NOTICES
-    templates = spark.createDataFrame([(number, *notice) for number, notice in enumerate(notices)],
-                                      "notice int, license string, text string") \
-        .select("notice", "license", F.array_distinct(_shingles(F.col("text"))).alias("wanted"))
-    lengths = sorted({row[0] for row in templates.select(F.size("wanted")).collect()})
-    lowered = F.lower("text")
-    candidates = docs.select("doc_id", "text").where(
-        F.lit(False) if not notices else
-        _any([lowered.contains(word) for word in telling_words([text for _, text in notices])]))
-    texts = materialise(candidates.select("doc_id", _shingles(F.col("text")).alias("shingles")), "licenses")
-    found = None
-    for length in lengths:
-        stride = max(1, length // 4)
-        width = length + stride - 1
-        needed = math.ceil(CONTAINED * length)
-        alike = needed / (width + length - needed)
-        bands = 1 if alike >= 1 else math.ceil(math.log(1 - RECALL) / math.log(1 - alike))
-        starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(stride))
-        windows = texts.select("doc_id", "shingles", F.explode(starts).alias("word")) \
-            .select("doc_id", "word", F.slice("shingles", F.col("word") + 1, width).alias("window"))
-        signed = windows.select("*", F.posexplode(_signature(F.col("window"), bands)).alias("band", "value"))
-        wanted = templates.where(F.size("wanted") == length) \
-            .select("*", F.posexplode(_signature(F.col("wanted"), bands)).alias("band", "value"))
-        met = signed.join(F.broadcast(wanted), ["band", "value"]).select(
-            "doc_id", "license", "word",
-            (F.size(F.array_intersect("window", "wanted")) / length).alias("containment"))
-        found = met if found is None else found.union(met)
+    templates = materialise(
+        spark.createDataFrame(notices, "license string, notice string")
+        .select("license", F.array_distinct(_shingles(F.col("notice"))).alias("wanted")), "notices") \
+        .withColumn("length", F.size("wanted"))
+    known = sorted({shingle for row in templates.collect() for shingle in row["wanted"]})
+    lengths = sorted({row["length"] for row in templates.select("length").distinct().collect()})
+    bands = max(map(_bands, lengths))
+
+    # Any text with a notice has one of a few words, which is quickly seen.
+    words = telling_words([text for _, text in notices])
+    likely = F.exists(F.array(F.lower("text")), lambda text: _any([text.contains(word) for word in words]))
+    texts = materialise(docs.where(likely).select("doc_id", _shingles(F.col("text")).alias("shingles")), "licenses") \
+        .withColumn("known", F.array_intersect("shingles", F.array(*map(F.lit, known)).cast("array<long>"))) \
+        .where(F.size("known") > 0)
+
+    def starts(length: int) -> Column:
+        every = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(_stride(length)))
+        return F.transform(every, lambda word: F.struct(
+            word.alias("word"), F.lit(length).alias("length"), F.lit(length + _stride(length) - 1).alias("width")))
+
+    windows = texts.select("doc_id", "shingles", "known", F.explode(F.flatten(F.array(*map(starts, lengths)))).alias("at")) \
+        .select("doc_id", "known", "at.word", "at.length",
+                F.slice("shingles", F.col("at.word") + 1, F.col("at.width")).alias("window")) \
+        .where(F.arrays_overlap("window", "known")).drop("known")
+    signed = windows.select("*", F.posexplode(_signature(F.col("window"), bands)).alias("band", "value"))
+    wanted = templates.select("*", F.posexplode(_signature(F.col("wanted"), bands)).alias("band", "value"))
+    found = signed.join(F.broadcast(wanted), ["length", "band", "value"]).select(
+        "doc_id", "license", "word",
+        (F.size(F.array_intersect("window", "wanted")) / F.col("length")).alias("containment"))
     best = F.max(F.struct("containment", (-F.col("word")).alias("back")))
     return found.where(F.col("containment") >= CONTAINED).groupBy("doc_id", "license").agg(best.alias("best")) \
         .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("word"))
 
 
+def _stride(length: int) -> int:
+    return max(1, length // 4)
+
+
+def _bands(length: int) -> int:
+    """Bands with which a window that holds enough of a notice meets it almost surely."""
+    needed = math.ceil(CONTAINED * length)
+    alike = needed / (length + _stride(length) - 1 + length - needed)
+    return 1 if alike >= 1 else math.ceil(math.log(1 - RECALL) / math.log(1 - alike))
+
+
 def _any(conditions: list[Column]) -> Column:
     first, *rest = conditions
     for condition in rest:
