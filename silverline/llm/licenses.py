@@ -60,8 +60,10 @@ def _shingles(text: Column) -> Column:
 
 
 def _signature(shingles: Column, bands: int) -> Column:
-    return F.array(*(F.array_min(F.transform(shingles, lambda x, band=band: F.xxhash64(x, F.lit(band))))
-                     for band in range(bands)))
+    def smallest(band: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, F.lit(band))))
+
+    return F.array(*map(smallest, range(bands)))
 
 
 def telling_words(notices: list[str]) -> list[str]:
