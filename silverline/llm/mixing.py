@@ -46,6 +46,8 @@ def find_exponent(shares: DataFrame, entropy: float | None = None, passes: float
     two of them in which the target lies.
     """
     sources = shares.count()
+    if not sources:
+        return 1.0
 
     def met(measured: tuple[float, float]) -> bool:
         """Whether the mixture is still even enough; true for small exponents."""
@@ -117,7 +119,8 @@ def mix_sources(docs: DataFrame, passes: float | None = 2.0, entropy: float | No
                 budget: int | None = None, seed: int = 0) -> DataFrame:
     """The documents of the mixture, each as often as its source's weight asks for.
 
-    All columns stay, and ``pass_number`` (from 0) tells copies apart. By default every
+    All columns stay, and ``pass_number`` (from 0; it replaces a column of that name) tells
+    copies apart. By default every
     document comes once and small sources come up to ``passes`` times; with a ``budget``,
     large sources can lose documents instead. A null source is a source of its own, and a
     null text has one token.
