@@ -32,12 +32,6 @@ EVENT_TIME_PATTERN = (
 )
 _HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
-# A JSON scalar (null, boolean, number or string) as the whole document.
-JSON_SCALAR_PATTERN = (
-    r"^\s*(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-    r"|\"([^\"\\]|\\.)*\")\s*$"
-)
-
 # Encoding options: instants as ISO-8601 UTC with microseconds, whatever the session zone.
 JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
@@ -60,7 +54,9 @@ def message_text(value: Column) -> Column:
 # Explicit permissive decoding. Catalyst rewrites an option-less ``from_json(x).field``
 # into a separate single-field parse per field read; with options set, the one parse
 # is kept and subexpression elimination evaluates it once per row for all fields.
-_DECODE_OPTIONS = {"mode": "PERMISSIVE"}
+# The other options refuse what Spark accepts beyond JSON.
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                   "allowNonNumericNumbers": "false"}
 
 
 def parse_once(text: Column, schema: str) -> Column:
@@ -68,9 +64,25 @@ def parse_once(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _DECODE_OPTIONS)
 
 
+def is_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; null for null.
+
+    The parser stops after the first value, so the text is read as one of two elements of
+    an array: text after the value, or a second value, then breaks or lengthens it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _DECODE_OPTIONS)
+    return F.when(text.isNotNull(), F.coalesce(F.size(pair) == 2, F.lit(False)))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object; null for null."""
+    return text.rlike(r"^\s*\{") & is_json_value(text)
+
+
 def decode_event(value: Column) -> Column:
     """Decode a binary or string payload into the event struct (see module docstring)."""
-    raw = parse_once(message_text(value), _RAW_EVENT_DDL)
+    text = message_text(value)
+    raw = parse_once(F.when(is_json_object(text), text), _RAW_EVENT_DDL)
     return F.struct(
         raw["event_id"].alias("event_id"),
         raw["user_id"].alias("user_id"),
@@ -85,9 +97,8 @@ def json_shape(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("null_value"))
         .when(F.regexp_replace(text, r"\s", "") == "", F.lit("empty"))
-        .when(F.json_object_keys(text).isNotNull(), F.lit("object"))
-        .when(F.json_array_length(text).isNotNull() | text.rlike(JSON_SCALAR_PATTERN),
-              F.lit("not_object"))
+        .when(is_json_object(text), F.lit("object"))
+        .when(is_json_value(text), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions import decode_event, json_shape, utc_date
-from silverline.functions.json import EVENT_FIELDS, message_text, parse_once
+from silverline.functions.json import EVENT_FIELDS, is_json_object, message_text, parse_once
 
 DECLARED_FIELDS = [name for name, _ in EVENT_FIELDS]
 
@@ -29,7 +29,7 @@ def field_drift(records: DataFrame) -> DataFrame:
     A name repeated inside one object still counts that message once.
     """
     names = F.array_distinct(F.json_object_keys(F.col("_text")))
-    keys = _with_text(records).select("timestamp", F.explode(names).alias("field"))
+    keys = _with_text(records).where(is_json_object(F.col("_text"))).select("timestamp", F.explode(names).alias("field"))
     undeclared = keys.where(~F.col("field").isin(*DECLARED_FIELDS))
     return undeclared.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -42,7 +42,7 @@ def field_type_errors(records: DataFrame) -> DataFrame:
     """Per declared field: records where a non-null value was decoded to null, and records
     where the field was missing or JSON null. Only records holding one JSON object count."""
     text = F.col("_text")
-    objects = _with_text(records).where(F.json_object_keys(text).isNotNull())
+    objects = _with_text(records).where(is_json_object(text))
     raw_ddl = ", ".join(f"`{name}` string" for name in DECLARED_FIELDS)
     both = objects.select(parse_once(text, raw_ddl).alias("raw"),
                           decode_event(F.col("value")).alias("dec"))
