@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline import fs
 from silverline.plans import events, orders
 from silverline.session import apply_lake_settings, shared_scratch_dir
 from silverline.sinks.files import write_counted
@@ -35,8 +36,14 @@ def new_events_only(existing_silver: DataFrame, new_bronze: DataFrame,
 
 def merge_new_events(spark: SparkSession, silver_path: str, new_bronze: DataFrame,
                      at: dt.datetime | None = None) -> int:
-    """Append the events whose ids are not yet in silver; return how many were inserted."""
+    """Append the events whose ids are not yet in silver; return how many were inserted.
+
+    A table that a stream writes is refused: its readers follow the stream's commit log
+    and would never see the appended files.
+    """
     apply_lake_settings(spark)
+    if fs.exists(spark, f"{silver_path}/_spark_metadata"):
+        raise ValueError(f"{silver_path} is written by a stream; merge into a table of its own")
     try:
         existing = read_layer(spark, silver_path)
     except LayerMissing:

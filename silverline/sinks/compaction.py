@@ -33,8 +33,8 @@ MARKERS = "_versions"
 def current_version(spark: SparkSession, table: str) -> str | None:
     """The highest version with a commit marker, or None for a plain folder."""
     marked = [name for name in fs.list_names(spark, join_path(table, MARKERS))
-              if name.startswith("v-")]
-    return max(marked) if marked else None
+              if name.startswith("v-") and name[2:].isdigit()]
+    return max(marked, key=lambda name: int(name[2:]), default=None)
 
 
 def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:

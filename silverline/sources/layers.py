@@ -11,6 +11,14 @@ class LayerMissing(Exception):
     """A layer folder does not exist or holds no committed data."""
 
 
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _missing(err: AnalysisException) -> bool:
+    """Whether a read failed for want of data; any other failure must surface as it is."""
+    return (err.getCondition() or "").startswith(_NOTHING_THERE)
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Every Parquet file under a layer prefix (a snapshot may be one file or a folder).
 
@@ -20,6 +28,8 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
+        if not _missing(err):
+            raise
         raise LayerMissing(f"nothing to read at {path}: {err.getCondition()}") from err
 
 
@@ -36,4 +46,6 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str | None
     try:
         return reader.parquet(path)
     except AnalysisException as err:
+        if not _missing(err):
+            raise
         raise LayerMissing(f"nothing landed at {path}: {err.getCondition()}") from err

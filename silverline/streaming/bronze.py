@@ -39,11 +39,11 @@ class StreamTarget:
     def check_pairing(self, spark: SparkSession) -> None:
         """Refuse to start when the sink has committed batches but the checkpoint is gone:
         a fresh checkpoint over an old sink would silently skip batch ids."""
-        sink_log = f"{self.sink}/_spark_metadata"
-        if fs.exists(spark, sink_log) and fs.list_names(spark, sink_log):
-            if not fs.exists(spark, f"{self.checkpoint}/offsets"):
-                raise UnpairedSink(f"sink {self.sink} has output but checkpoint "
-                                   f"{self.checkpoint} is missing")
+        output = fs.list_names(spark, f"{self.sink}/_spark_metadata") or [
+            name for name in fs.list_names(spark, self.sink) if not name.startswith(("_", "."))]
+        if output and not fs.exists(spark, f"{self.checkpoint}/offsets"):
+            raise UnpairedSink(f"sink {self.sink} has output but checkpoint "
+                               f"{self.checkpoint} is missing")
 
 
 @contextmanager
@@ -86,10 +86,12 @@ def land_events(spark: SparkSession, topic, target: StreamTarget,
     return start(decode_records(topic.read_stream(spark)), target, trigger, name)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> None:
-    """Wait for an ``availableNow`` query to drain its input; raise if it failed."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input, however long that takes unless
+    a timeout is given; raise if it failed."""
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"stream {query.name} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
