@@ -13,6 +13,8 @@ destination are written once and reported once per entry.
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +28,8 @@ from silverline.sinks.files import write_counted
 from silverline.sources.configs import parsed_configs
 from silverline.sources.database import Slicing, SourceDatabase, check_identifier
 
+_log = logging.getLogger(__name__)
+
 REPORT_DDL = "domain string, table_name string, destination string, rows bigint, status string"
 
 
@@ -67,15 +71,20 @@ def ingest(spark: SparkSession, configs: DataFrame,
     entries = table_entries(configs)
     unique = sorted({(e.connection_id, e.table_name, e.destination_path) for e in entries},
                     key=lambda t: tuple(x or "" for x in t))
+    writers = Counter((table, destination) for _, table, destination in unique)
 
     def run(key):
         connection_id, table, destination_path = key
         try:
+            if writers[table, destination_path] > 1:
+                raise ValueError("several connections write to this destination")
             db = databases(connection_id)
             if not db.has_table(spark, table):
-                return key, None, "failed"
+                raise LookupError("the source has no such table")
             return key, snapshot_table(spark, db, table, bronze_root, destination_path), "ok"
         except Exception:
+            _log.warning("Snapshot of %s from %s to %s failed", table, connection_id,
+                         snapshot_destination(destination_path, table), exc_info=True)
             return key, None, "failed"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

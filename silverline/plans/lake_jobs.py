@@ -25,7 +25,7 @@ from silverline.sinks.files import write_counted, write_layer
 from silverline.sinks.topic import TopicFolder
 from silverline.sinks.warehouse import CatalogWarehouse
 from silverline.sources.configs import config_validation
-from silverline.sources.database import Slicing
+from silverline.sources.database import even_slicing
 from silverline.sources.layers import read_landed, read_layer
 from silverline.functions.json import EVENT_SCHEMA_DDL
 from silverline.streaming.bronze import StreamTarget, land_events, run_to_end
@@ -87,12 +87,12 @@ def partitioned_table_snapshot_job(spark: SparkSession, tables_dir: str,
                                    slices: int = 8) -> DataFrame:
     """Snapshot the orders table in parallel order_id slices; equal to a whole read.
 
-    The bounds are deliberately narrower than the id range: rows outside them, and
-    null ids, still land in the first or last slice.
+    The slices span the ids that the table has now. Null ids, and rows that arrive
+    meanwhile with ids beyond them, land in the first or last slice.
     """
     lake = scratch_lake(spark, "partitioned_snapshot")
     database = tables.source_database(tables_dir)
-    slicing = Slicing(column="order_id", lower=1_000, upper=50_000, slices=slices)
+    slicing = even_slicing(database.read(spark, tables.ORDERS_TABLE), "order_id", slices)
     snapshot_table(spark, database, tables.ORDERS_TABLE, lake.bronze_root(), "retail/orders/",
                    slicing)
     return read_layer(spark, join_path(lake.bronze_root(), "retail/orders",

@@ -44,8 +44,8 @@ def parse_config(file_name: str | None, content: str | None) -> dict:
         return {**empty, "status": "ignored"}
     try:
         doc = yaml.safe_load(content or "")
-    except yaml.YAMLError as err:
-        return {**empty, "status": "invalid", "message": str(err).splitlines()[0]}
+    except Exception as err:  # besides syntax errors, values such as an impossible date
+        return {**empty, "status": "invalid", "message": f"{err}".partition("\n")[0] or type(err).__name__}
     if doc is None:
         return {**empty, "status": "empty", "message": "empty config file"}
     if not isinstance(doc, dict):

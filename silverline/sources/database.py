@@ -61,6 +61,12 @@ class Slicing:
     slices: int
 
 
+def even_slicing(keys: DataFrame, column: str, slices: int) -> Slicing:
+    """Slices over the whole range of an integer column, from its least to its greatest value."""
+    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    return Slicing(column, least or 0, (greatest or 0) + 1, slices)
+
+
 class SourceDatabase(Protocol):
     def has_table(self, spark: SparkSession, table: str) -> bool: ...
 
