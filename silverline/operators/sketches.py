@@ -1,69 +1,26 @@
-"""Frequent items in one bounded-memory pass (mergeable Misra-Gries summaries).
-
-Each task folds its rows, batch by batch, into at most ``k`` counters: batch counts
-are added, and when more than ``k`` items are tracked every counter is lowered by
-the (k+1)-th largest value and non-positive ones are dropped. A task's counter for an
-item is never above the item's true count in that task and at most ``n_task/(k+1)``
-below it, so summing the per-task counters gives estimates within ``V/(k+1)`` of the
-truth, where ``V`` is the total row count. Only the small summaries are shuffled.
-"""
+"""Frequent items in one bounded-memory pass, by Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.session import shared_scratch_dir
-
-
-def _summaries(column: str, k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += int(len(values))
-            if values.empty:
-                continue
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # The (k+1)-th largest counter: lowering every counter by it leaves at
-                # most k positive ones.
-                cut = len(counters) - k - 1
-                floor = int(np.partition(counters.to_numpy(), cut)[cut])
-                counters = counters - floor
-                counters = counters[counters > 0]
-        items = pd.DataFrame({"item": counters.index.astype("int64"),
-                              "count": counters.to_numpy(dtype="int64"),
-                              "is_total": False})
-        yield pd.concat([items, pd.DataFrame({"item": [None], "count": [total],
-                                              "is_total": [True]})], ignore_index=True)
-    return fold
-
 
 def frequent_items(df: DataFrame, column: str, support: float, tolerance: float) -> DataFrame:
     """Items of an integer ``column`` with at least ``support`` of all non-null rows.
 
-    Returns ``item``, ``estimate`` (within ``tolerance`` x total of the exact count,
-    never above it) and ``total``. Every item at or above ``support`` is returned; an
-    item is returned only if its estimate reaches ``support - tolerance / 2``, so items
-    well below the support never are.
+    Returns ``item``, ``estimate`` (never below the exact count and at most ``tolerance`` x
+    total above it) and ``total``. Every item at or above ``support`` is returned, and none
+    below ``support - tolerance``.
     """
-    k = int(math.ceil(4.0 / tolerance))
-    shared_scratch_dir(df.sparkSession)
-    folded = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
-        _summaries(column, k), "item long, count long, is_total boolean")
-    # The merged summaries hold at most k rows per input task; a reliable checkpoint
-    # keeps the one pass over the input while the total is read as a single number.
-    merged = (folded.groupBy("is_total", "item").agg(F.sum("count").alias("estimate"))
-              .checkpoint())
-    total = merged.where(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
-    cutoff = total * (support - tolerance / 2.0)
-    return (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit(cutoff)))
-            .select("item", F.col("estimate").cast("double").alias("estimate"),
-                    F.lit(total).cast("long").alias("total")))
+    # The sketch errs by at most 3.5 / (4 / 3 x tracked) of all rows.
+    tracked = math.ceil(4 / tolerance)
+    most = min(tracked, math.ceil(1 / max(support - tolerance, 1 / tracked)))
+    values = df.select(F.col(column).cast("long").alias("item")).where(F.col("item").isNotNull())
+    found = values.agg(F.count(F.lit(1)).alias("total"),
+                       F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    return found.select("total", F.inline("top").alias("item", "estimate")) \
+        .where(F.col("estimate") >= support * F.col("total")) \
+        .select("item", F.col("estimate").cast("double").alias("estimate"), "total")
