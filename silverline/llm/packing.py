@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import functools
 import heapq
-import re
+import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -25,9 +26,8 @@ CAPACITY = 4096
 WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
-_CHUNKS_REMEMBERED = 500_000
-# Python splits text at these control characters, the tokenizer doesn't.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_CHUNKS_REMEMBERED = 1_000_000
+_TEXTS_AT_ONCE = 1_000
 
 
 class ChunkTokenizer:
@@ -42,24 +42,39 @@ class ChunkTokenizer:
         self._end_id = end_id
         self._known: dict[str, tuple[int, ...]] = {}
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, closed by the end id."""
+    def _ids(self, chunks: list[str]) -> list[tuple[int, ...]]:
         known = self._known
         if len(known) > _CHUNKS_REMEMBERED:
             known.clear()
-        chunks = [[text] if _ODD_SPACE.search(text) else text.split() for text in texts]
-        unseen = list(set(chain.from_iterable(chunks)).difference(known))
-        for at in range(0, len(unseen), 10_000):
-            some = unseen[at:at + 10_000]
+        found = list(map(known.get, chunks))
+        unseen = [at for at, ids in enumerate(found) if ids is None]
+        for first in range(0, len(unseen), 10_000):
+            places = unseen[first:first + 10_000]
+            some = [chunks[at] for at in places]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update((chunk, tuple(item.ids)) for chunk, item in zip(some, encoded, strict=True))
-        end = (self._end_id,)
-        return [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, parts)), end), np.uint32)
-                for parts in chunks]
+            for at, chunk, item in zip(places, some, encoded, strict=True):
+                found[at] = known[chunk] = tuple(item.ids)
+        return found
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text (null: empty), closed by the end id."""
+        parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        chunks = parts.flatten().dictionary_encode()
+        distinct = self._ids(chunks.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        table = np.fromiter(chain.from_iterable(distinct), np.uint32, sizes.sum())
+        # Copy each chunk's ids from the table to the chunk's place in the texts.
+        which = chunks.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[which]))
+        moved = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = table[np.arange(ends[-1]) + np.repeat(moved, sizes[which])]
+        bounds = ends[np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))]
+        return [np.append(ids[start:end], np.uint32(self._end_id)) for start, end in pairwise(bounds)]
 
 
 @functools.cache
 def _tokenizer(path: str, end_id: int) -> ChunkTokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
     return ChunkTokenizer(path, end_id)
 
 
@@ -110,9 +125,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
         held = 0
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
-            for at in range(0, len(batch), 500):
-                some = [text or "" for text in texts[at:at + 500].to_pylist()]
-                for doc_id, tokens in zip(ids[at:at + 500].to_pylist(), encode(some), strict=True):
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                some = ids.slice(at, _TEXTS_AT_ONCE).to_pylist()
+                for doc_id, tokens in zip(some, encode(texts.slice(at, _TEXTS_AT_ONCE)), strict=True):
                     start = 0
                     while start < len(tokens):
                         taken = min(longest, len(tokens) - start, budget - held)
