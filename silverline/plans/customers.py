@@ -131,6 +131,23 @@ def clean_users(bronze_users: DataFrame, at=None) -> DataFrame:
         F.col("signup_date").cast("date").alias("signup_day")), at=at)
 
 
+def snapshot_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Accounts added, removed or changed between two snapshots of the accounts table.
+
+    Values are compared exactly, and null equals null; accounts equal in both have no row.
+    ``user_id`` must be unique in each snapshot.
+    """
+    was = older.select("user_id", F.struct("email", "signup_date").alias("old"))
+    now = newer.select("user_id", F.struct("email", "signup_date").alias("new"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return was.join(now, "user_id", "full_outer").withColumn("change", change) \
+        .where("change is not null").select(
+            "user_id", "change", F.col("old.email").alias("old_email"), F.col("new.email").alias("new_email"),
+            F.col("old.signup_date").alias("old_signup_date"),
+            F.col("new.signup_date").alias("new_signup_date"))
+
+
 def signups_by_email_domain(users: DataFrame) -> DataFrame:
     """Accounts per email domain; addresses compared without case or edge blanks."""
     address = normalized_email(F.col("email"))

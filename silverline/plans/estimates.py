@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from silverline.operators.sketches import frequent_items
 
 
-def approx_product_reach(silver_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HLL++ estimate of distinct non-null users per product (0 when there are none)."""
-    return silver_events.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reach"))
+def approx_product_reach(silver_events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null users per product (0 when there are none).
+
+    A sketch has up to ``2 ** log_buckets`` buckets and grows with the users it has seen,
+    so rarely seen products stay small.
+    """
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets))
+    return silver_events.groupBy("product_id").agg(users.cast("double").alias("reach"))
 
 
 def approx_daily_amount_quantiles(silver_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions import decode_event, hour_start_utc, utc_date
@@ -106,28 +106,38 @@ def ordered_funnel(silver: DataFrame) -> DataFrame:
     """Per product: users who viewed, then carted at or after the view, then checked out
     at or after the cart addition.
 
-    Each step needs the previous step's time, so the steps are chained by joins on
-    (user, product) against one-row-per-pair summaries; nothing is collected per user,
-    and adaptive execution splits a hot pair's rows across tasks. Cart and checkout
-    steps share one join of their events with the view times.
+    A user bought when some cart addition has a view before it and a checkout after it.
+    Events are first summed up per (user, product, day), so that a busy pair is split by
+    day; a pair's days then tell which of them have a view before or a checkout after.
     """
-    keys = ["user_id", "product_id"]
-    events = (_user_product_events(silver)
-              .where(F.col("action").isin("view_item", "add_to_cart", "checkout"))
-              .select("user_id", "product_id", "action", "timestamp"))
-    viewed = (events.where(F.col("action") == "view_item").groupBy(*keys)
-              .agg(F.min("timestamp").alias("v")))
-    after_view = (events.where(F.col("action") != "view_item").join(viewed, keys)
-                  .where(F.col("timestamp") >= F.col("v")))
-    carted = (after_view.where(F.col("action") == "add_to_cart").groupBy(*keys)
-              .agg(F.min("timestamp").alias("c")))
-    bought = (after_view.where(F.col("action") == "checkout").join(carted, keys)
-              .where(F.col("timestamp") >= F.col("c"))
-              .groupBy(*keys).agg(F.min("timestamp").alias("k")))
-    steps = viewed.join(carted, keys, "left").join(bought, keys, "left")
-    return steps.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("viewers"), F.count("c").alias("carted"),
-        F.count("k").alias("bought"))
+    pair = ["user_id", "product_id"]
+    in_day = Window.partitionBy(*pair, "event_date")
+    days = Window.partitionBy(*pair).orderBy("event_date")
+
+    def time_of(action: str) -> Column:
+        return F.when(F.col("action") == action, F.col("timestamp"))
+
+    steps = (_user_product_events(silver)
+             .where(F.col("action").isin("view_item", "add_to_cart", "checkout"))
+             .select(*pair, "event_date", time_of("add_to_cart").alias("cart"),
+                     F.min(time_of("view_item")).over(in_day).alias("view"),
+                     F.max(time_of("checkout")).over(in_day).alias("checkout")))
+    per_day = steps.groupBy(*pair, "event_date").agg(
+        F.min("view").alias("view"), F.max("checkout").alias("checkout"),
+        F.min("cart").alias("first_cart"), F.max("cart").alias("last_cart"),
+        F.bool_or(F.col("cart").between(F.col("view"), F.col("checkout"))).alias("all_steps"))
+    viewed_before = F.count("view").over(days.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    checkout_later = F.count("checkout").over(days.rowsBetween(1, Window.unboundedFollowing)) > 0
+    bought = (F.when(viewed_before & checkout_later, F.col("first_cart").isNotNull())
+              .when(viewed_before, F.col("first_cart") <= F.col("checkout"))
+              .when(checkout_later, F.col("view") <= F.col("last_cart"))
+              .otherwise(F.col("all_steps")))
+    users = per_day.withColumn("bought", bought).groupBy(*pair).agg(
+        F.min("view").alias("view"), F.max("last_cart").alias("cart"),
+        F.bool_or("bought").alias("bought")).where("view is not null")
+    return users.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("cart") >= F.col("view")).alias("carted"),
+        F.count_if("bought").alias("bought"))
 
 
 def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -182,6 +182,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.user_sessions(silver_events_frame(spark, tables_dir))
 
 
+def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that differ between the previous snapshot and the current one."""
+    return customers.snapshot_changes(tables.previous_users(spark, tables_dir), tables.users(spark, tables_dir))
+
+
 def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.approx_product_reach(silver_events_frame(spark, tables_dir))
 

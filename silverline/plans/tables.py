@@ -15,6 +15,7 @@ from silverline.sources.topic import RetainedTopic
 
 ORDERS_TABLE = "shop_orders"
 USERS_TABLE = "shop_users"
+PREVIOUS_USERS_TABLE = "shop_users_previous"
 MESSAGES_TABLE = "event_messages"
 CONFIGS_TABLE = "domain_configs"
 
@@ -31,6 +32,11 @@ def users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_database(tables_dir).read(spark, USERS_TABLE)
 
 
+def previous_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts as the snapshot of the day before had them."""
+    return source_database(tables_dir).read(spark, PREVIOUS_USERS_TABLE)
+
+
 def topic(tables_dir: str) -> RetainedTopic:
     return RetainedTopic(f"{tables_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet")
 

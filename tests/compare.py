@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("shop_orders", "shop_users", "event_messages", "domain_configs")
+INPUT_TABLES = ("shop_orders", "shop_users", "shop_users_previous", "event_messages", "domain_configs")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -37,6 +37,7 @@ JOBS = {
     "orphan_event_users": jobs.orphan_event_users,
     "user_activity_summary": jobs.user_activity_summary,
     "orders_events_product_merge": jobs.orders_events_product_merge,
+    "bronze_users_snapshot_diff": jobs.account_changes,
     "signups_by_email_domain": jobs.signups_by_email_domain,
     "bronze_snapshot": lake_jobs.bronze_snapshot_job,
     "partitioned_table_snapshot": lake_jobs.partitioned_table_snapshot_job,
