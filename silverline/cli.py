@@ -1,12 +1,14 @@
 """Command-line entry for scheduled runs (``spark-submit -m`` or ``python -m silverline.cli``).
 
     validate-configs --configs DIR
-    ingest           --configs DIR --lake URI (--jdbc-url URL | --export-dir DIR)
+    ingest           --configs DIR --lake URI [--jdbc-url URL | --export-dir DIR]
+                     [--connection ID=SOURCE ...]
     refresh          --lake URI [--warehouse-jdbc URL]
     land-events      --lake URI --brokers HOSTS --topic NAME [--trigger "1 minute"]
 
 Credentials for JDBC come from the environment variables named by ``--user-env`` and
-``--password-env``; they are never taken on the command line.
+``--password-env``; they are never taken on the command line. For a connection named ``ID``,
+the same variables with ``_ID`` appended come first.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from silverline.layout import Lake
 from silverline.session import build_session, object_store_settings
 
 
-def _jdbc_properties(args) -> dict[str, str]:
+def _jdbc_properties(args, connection: str = "") -> dict[str, str]:
     props = {}
-    if args.user_env and os.environ.get(args.user_env):
-        props["user"] = os.environ[args.user_env]
-    if args.password_env and os.environ.get(args.password_env):
-        props["password"] = os.environ[args.password_env]
+    for name, variable in (("user", args.user_env), ("password", args.password_env)):
+        value = os.environ.get(f"{variable}_{connection}") or os.environ.get(variable or "")
+        if value:
+            props[name] = value
     if args.driver:
         props["driver"] = args.driver
     return props
@@ -45,9 +47,12 @@ def main(argv: list[str] | None = None) -> int:
     ingest = sub.add_parser("ingest", help="snapshot every configured database table into bronze")
     ingest.add_argument("--configs", required=True, help="config folder")
     ingest.add_argument("--lake", required=True, help="lake root URI")
-    source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--jdbc-url", help="source database URL")
-    source.add_argument("--export-dir", help="folder of <table>.parquet exports")
+    source = ingest.add_mutually_exclusive_group()
+    source.add_argument("--jdbc-url", help="database of sources whose connection isn't listed")
+    source.add_argument("--export-dir", help="the same as a folder of <table>.parquet exports")
+    ingest.add_argument("--connection", action="append", default=[], metavar="ID=SOURCE",
+                        help="database (jdbc:...) or export folder of the sources that name "
+                             "this connection_id; can be repeated")
     refresh_cmd = sub.add_parser("refresh", help="rebuild silver and gold, optionally publish gold")
     refresh_cmd.add_argument("--lake", required=True, help="lake root URI")
     refresh_cmd.add_argument("--warehouse-jdbc", help="warehouse URL to publish gold to")
@@ -57,6 +62,11 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--topic", required=True, help="topic name")
     land.add_argument("--trigger", default="1 minute", help="micro-batch interval")
     args = parser.parse_args(argv)
+    if args.command == "ingest":
+        if not (args.jdbc_url or args.export_dir or args.connection):
+            parser.error("ingest needs --jdbc-url, --export-dir or --connection")
+        if not all("=" in item for item in args.connection):
+            parser.error("--connection takes ID=SOURCE")
 
     from pyspark.sql import SparkSession
 
@@ -72,9 +82,18 @@ def main(argv: list[str] | None = None) -> int:
         from silverline.sources.configs import read_config_folder
         from silverline.sources.database import JdbcDatabase, ParquetDatabase
 
-        database = (JdbcDatabase(args.jdbc_url, _jdbc_properties(args)) if args.jdbc_url
-                    else ParquetDatabase(args.export_dir))
-        report = ingest(spark, read_config_folder(spark, args.configs), lambda _conn: database,
+        connections = dict(item.split("=", 1) for item in args.connection)
+        default = args.jdbc_url or args.export_dir
+
+        def database(connection: str | None):
+            found = connections.get(connection, default)
+            if found is None:
+                raise LookupError(f"no source is given for connection {connection}")
+            if found.startswith("jdbc:"):
+                return JdbcDatabase(found, _jdbc_properties(args, connection or ""))
+            return ParquetDatabase(found)
+
+        report = ingest(spark, read_config_folder(spark, args.configs), database,
                         Lake(args.lake).bronze_root())
         report.show(truncate=False)
         if report.where("status != 'ok'").count():

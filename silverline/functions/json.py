@@ -79,16 +79,22 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & is_json_value(text)
 
 
-def decode_event(value: Column) -> Column:
-    """Decode a binary or string payload into the event struct (see module docstring)."""
+def decode_event(value: Column, further: dict[str, str] | None = None) -> Column:
+    """Decode a binary or string payload into the event struct (see module docstring).
+
+    ``further`` declares fields beyond the fixed schema, by name with their Spark type.
+    """
     text = message_text(value)
-    raw = parse_once(F.when(is_json_object(text), text), _RAW_EVENT_DDL)
+    further = further or {}
+    schema = ", ".join([_RAW_EVENT_DDL, *(f"`{name}` {kind}" for name, kind in further.items())])
+    raw = parse_once(F.when(is_json_object(text), text), schema)
     return F.struct(
         raw["event_id"].alias("event_id"),
         raw["user_id"].alias("user_id"),
         raw["product_id"].alias("product_id"),
         raw["action"].alias("action"),
         parse_event_time(raw["timestamp"]).alias("timestamp"),
+        *(raw[name].alias(name) for name in further),
     )
 
 

@@ -24,14 +24,18 @@ EVENT_COLUMNS = ["event_id", "user_id", "product_id", "action", "timestamp"]
 ENGAGEMENT_ACTIONS = {"view_item": "views", "add_to_cart": "added_to_cart", "checkout": "checkouts"}
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Topic records (Kafka shape) -> bronze events, one row per record."""
-    return records.select(decode_event(F.col("value")).alias("event")).select("event.*")
+def decode_records(records: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
+    """Topic records (Kafka shape) -> bronze events, one row per record.
+
+    ``further`` declares more message fields to keep, by name with their Spark type.
+    """
+    return records.select(decode_event(F.col("value"), further).alias("event")).select("event.*")
 
 
 def clean_events(bronze: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Bronze events -> silver events."""
-    survivors = deduplicate(bronze.select(*EVENT_COLUMNS), ["event_id"])
+    """Bronze events -> silver events; further columns of bronze stay as they are."""
+    further = [name for name in bronze.columns if name not in EVENT_COLUMNS]
+    survivors = deduplicate(bronze.select(*EVENT_COLUMNS, *further), ["event_id"])
     return stamp(survivors.withColumn("event_date", utc_date(F.col("timestamp"))), at=at)
 
 

@@ -30,7 +30,8 @@ from silverline.sources.database import Slicing, SourceDatabase, check_identifie
 
 _log = logging.getLogger(__name__)
 
-REPORT_DDL = "domain string, table_name string, destination string, rows bigint, status string"
+REPORT_DDL = ("domain string, connection_id string, table_name string, destination string, "
+              "rows bigint, status string")
 
 
 def snapshot_destination(destination_path: str, table_name: str) -> str:
@@ -67,7 +68,11 @@ def table_entries(configs: DataFrame) -> list[TableEntry]:
 def ingest(spark: SparkSession, configs: DataFrame,
            databases: Callable[[str | None], SourceDatabase], bronze_root: str,
            parallelism: int = 4) -> DataFrame:
-    """Snapshot every configured database table; one report row per table entry."""
+    """Snapshot every configured database table; one report row per table entry.
+
+    ``databases`` gives the database of a source's ``connection_id``; if it raises, that
+    source's tables are reported as failed.
+    """
     entries = table_entries(configs)
     unique = sorted({(e.connection_id, e.table_name, e.destination_path) for e in entries},
                     key=lambda t: tuple(x or "" for x in t))
@@ -92,6 +97,6 @@ def ingest(spark: SparkSession, configs: DataFrame,
     report = []
     for e in entries:
         rows, status = outcome[(e.connection_id, e.table_name, e.destination_path)]
-        report.append((e.domain, e.table_name, snapshot_destination(e.destination_path, e.table_name),
-                       rows, status))
+        report.append((e.domain, e.connection_id, e.table_name,
+                       snapshot_destination(e.destination_path, e.table_name), rows, status))
     return spark.createDataFrame(report, REPORT_DDL)

@@ -69,7 +69,7 @@ def config_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = scratch_lake(spark, "config_ingest")
     database = tables.source_database(tables_dir)
     return ingest(spark, tables.configs(spark, tables_dir), lambda _conn: database,
-                  lake.bronze_root())
+                  lake.bronze_root()).drop("connection_id")
 
 
 def bronze_snapshot_job(spark: SparkSession, tables_dir: str,

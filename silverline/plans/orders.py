@@ -37,8 +37,12 @@ def typed_orders(df: DataFrame) -> DataFrame:
 
 
 def clean_orders(bronze: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Bronze orders -> silver orders (see module docstring)."""
-    survivors = deduplicate(bronze.select(*ORDER_COLUMNS), ["order_id"])
+    """Bronze orders -> silver orders (see module docstring).
+
+    Columns that the rules don't know follow the known ones unchanged.
+    """
+    further = [name for name in bronze.columns if name not in ORDER_COLUMNS]
+    survivors = deduplicate(bronze.select(*ORDER_COLUMNS, *further), ["order_id"])
     return stamp(keep_positive(typed_orders(survivors), "amount"), at=at)
 
 

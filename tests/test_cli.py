@@ -24,6 +24,24 @@ def test_ingest_from_an_export(spark, tables_dir, scratch_dir):
     assert landed.count() == spark.read.parquet(f"{tables_dir}/shop_users.parquet").count()
 
 
+def test_each_source_is_read_from_its_own_connection(spark, scratch_dir):
+    # Made-up configs and exports for the test: two databases hold a table of the same name.
+    configs, lake = os.path.join(scratch_dir, "configs"), os.path.join(scratch_dir, "lake")
+    os.makedirs(configs)
+    options = ["--configs", configs, "--lake", lake]
+    for name, rows in (("east", 2), ("west", 5)):
+        spark.range(rows).write.parquet(os.path.join(scratch_dir, name, "users.parquet"))
+        options += ["--connection", f"{name}={os.path.join(scratch_dir, name)}"]
+    for name in ("east", "west", "lost"):
+        with open(os.path.join(configs, f"{name}.yaml"), "w") as fh:
+            fh.write(f"domain: {name}\nsources:\n  - type: database\n    connection_id: {name}\n    tables:\n"
+                     f"      - {{table_name: users, destination_path: {name}/}}\n")
+    assert cli.main(["ingest", *options]) == 1  # one connection has no source
+    landed = {name: spark.read.parquet(os.path.join(lake, "bronze", name, "users.parquet")).count()
+              for name in ("east", "west")}
+    assert landed == {"east": 2, "west": 5} and not os.path.exists(os.path.join(lake, "bronze", "lost"))
+
+
 def test_config_folder_lists_every_file(spark, scratch_dir):
     from silverline.sources.configs import config_validation, read_config_folder
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
+from silverline.functions import lenient_double
 from silverline.plans import events, orders
 from silverline.plans.customers import signups_by_email_domain
 
@@ -28,6 +30,25 @@ ORDER_ROWS = [
 ]
 
 
+def test_further_source_columns_stay_with_their_row(spark):
+    bronze = _orders(spark).withColumn("source_amount", F.col("amount"))
+    plain, grown = orders.clean_orders(_orders(spark)), orders.clean_orders(bronze)
+    assert grown.columns == [*plain.columns[:-1], "source_amount", "_processed_at"]
+    assert sorted(map(str, grown.drop("source_amount", "_processed_at").collect())) \
+        == sorted(map(str, plain.drop("_processed_at").collect()))
+    assert grown.where(~lenient_double(F.col("source_amount")).eqNullSafe(F.col("amount"))).count() == 0
+
+
+def test_declared_fields_reach_silver_events(spark):
+    # Messages made up for the test.
+    values = [('{"event_id": "a", "session_id": "s1", "page": 7}',), ('{"event_id": "b"}',), ("{bad",)]
+    records = spark.createDataFrame(values, "value string")
+    silver = events.clean_events(events.decode_records(records, {"session_id": "string", "page": "int"}))
+    assert silver.columns == [*events.EVENT_COLUMNS, "session_id", "page", "event_date", "_processed_at"]
+    assert {tuple(row) for row in silver.select("event_id", "session_id", "page").collect()} \
+        == {("a", "s1", 7), ("b", None, None), (None, None, None)}
+
+
 def _orders(spark, rows=ORDER_ROWS):
     parsed = [r[:5] + (dt.datetime.fromisoformat(r[5]),) for r in rows]
     return spark.createDataFrame(parsed, ORDERS_DDL)
