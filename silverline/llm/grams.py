@@ -1,8 +1,4 @@
-"""Counts of byte n-grams per language, as dense tables that score long texts quickly.
-
-Bytes are mapped to a small alphabet: the most frequent ones have a symbol each, the rest
-share the last. That bounds a language's table by the alphabet, however large the corpus.
-"""
+"""Counts of byte n-grams per language. Only n-grams that occur take up room."""
 
 from __future__ import annotations
 
@@ -13,62 +9,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 40
-ORDER = 4
-PADDING = b"\n" * (ORDER - 1)
-
-
-def frequent_bytes(texts: DataFrame) -> np.ndarray:
-    """The symbol of each byte: 0 for the most frequent in ``text``, ``SYMBOLS - 1`` for rare ones."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
-        yield pd.DataFrame({"byte": np.arange(256), "n": total})
-
-    rows = texts.select("text").mapInPandas(count, "byte int, n long") \
-        .groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    symbols = np.full(256, SYMBOLS - 1, np.uint8)
-    ranked = sorted((-row["n"], row["byte"]) for row in rows if row["n"])
-    for symbol, (_, byte) in enumerate(ranked[:SYMBOLS - 1]):
-        symbols[byte] = symbol
-    return symbols
-
-
-def encode(text: bytes, symbols: np.ndarray) -> np.ndarray:
-    """The n-gram ending at each byte of a text, as a number in base ``SYMBOLS``."""
-    row = symbols[np.frombuffer(PADDING + text, np.uint8)].astype(np.int32)
-    size = len(text)
-    grams = row[:size]
-    for at in range(1, ORDER):
-        grams = grams * SYMBOLS + row[at:at + size]
-    return grams
+from silverline.llm.quality import grams_of
 
 
-def count_grams(texts: DataFrame, symbols: np.ndarray) -> dict[str, np.ndarray]:
-    """How often each n-gram occurs in the ``text`` of each ``lang``, over all rows.
+def count_grams(texts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The n-grams in the ``text`` of each ``lang``, ascending, and how often each occurs.
 
-    Tasks add up their own texts first. At most ``SYMBOLS ** ORDER`` sums per language reach
+    Batches are added up before they are shuffled. One sum per language and n-gram reaches
     the driver.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, group in batch.groupby("lang"):
-                total = totals.setdefault(lang, np.zeros(SYMBOLS ** ORDER, np.int32))
-                grams = np.concatenate([encode(text.encode(), symbols) for text in group["text"]])
-                found, times = np.unique(grams, return_counts=True)
-                total[found] += times.astype(np.int32)
-        for lang, total in totals.items():
-            found = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "gram": found.astype(np.int32), "n": total[found]})
+                grams, n = np.unique(np.concatenate([grams_of(text) for text in group["text"]]), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    rows = texts.select("lang", "text").mapInPandas(count, "lang string, gram int, n int") \
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    tables = {}
-    for lang, group in rows.groupby("lang"):
-        table = np.zeros(SYMBOLS ** ORDER, np.int64)
-        table[group["gram"].to_numpy()] = group["n"].to_numpy()
-        tables[lang] = table
-    return dict(sorted(tables.items()))
+    rows = texts.select("lang", "text").mapInPandas(count, "lang string, gram long, n long") \
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas().sort_values("gram")
+    return {lang: (group["gram"].to_numpy(np.uint32), group["n"].to_numpy()) for lang, group in rows.groupby("lang")}

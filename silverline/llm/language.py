@@ -5,74 +5,135 @@ training. A byte's probability comes from the longest known context; the escape
 (distinct followers over followers plus distinct followers) leads to the next shorter one,
 where bytes already refused are excluded. The statistics are frozen after training, so a
 text's exact code length in every language is a sum of table entries, and the language that
-codes it shortest is predicted.
+codes it shortest is predicted. Only contexts that occur are stored, over all 256 bytes, so
+languages of rare scripts are told apart as well as others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.grams import ORDER, SYMBOLS, count_grams, encode, frequent_bytes
+from silverline.llm.grams import count_grams
+from silverline.llm.quality import ORDER, grams_of
 
 UNDETERMINED = "und"
+BYTES = 256
+BLOCK_BYTES = 1 << 20      # text that is looked up together
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits that each n-gram's last symbol costs after the others, from n-gram counts."""
-    chances = np.full((1, SYMBOLS), 1.0 / SYMBOLS)
+class Level(NamedTuple):
+    """What followed the contexts of one length."""
+    grams: np.ndarray      # contexts with a byte that followed, ascending
+    bits: np.ndarray       # what that byte costs
+    contexts: np.ndarray   # ascending
+    escapes: np.ndarray    # what it costs to go on to the next shorter context
+
+
+def learn(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """Levels from the shortest context to the longest, from n-gram counts."""
+    levels: list[Level] = []
+    suffixes, chances = np.zeros(1, np.uint32), np.full(1, 1 / BYTES)
     for order in range(1, ORDER + 1):
-        seen = counts.reshape(SYMBOLS ** (ORDER - order), -1).sum(0).reshape(-1, SYMBOLS).astype(np.float64)
-        shorter = np.tile(chances, (len(seen) // len(chances), 1))
-        total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        left = np.where(seen > 0, 0.0, shorter)
-        escape = np.where(distinct < SYMBOLS, distinct, 0)  # nothing to escape to after all symbols
-        known = seen / np.maximum(total + escape, 1)
-        lower = left * escape / np.maximum(total + escape, 1) / np.maximum(left.sum(1, keepdims=True), 1e-300)
-        chances = np.where(total > 0, known + lower, shorter)
-    return -np.log2(chances).reshape(-1).astype(np.float32)
+        known, at = np.unique(_last(grams, order), return_inverse=True)
+        contexts, of = np.unique(known >> 8, return_inverse=True)
+        seen = np.bincount(at, counts)
+        total, distinct = np.bincount(of, seen), np.bincount(of)
+        left = 1 - np.bincount(of, chances[np.searchsorted(suffixes, _last(known, order - 1))])
+        some = distinct < BYTES  # nothing to escape to after all bytes
+        escape = np.where(some, distinct, 0)
+        escapes = np.zeros(len(contexts))
+        escapes[some] = np.log2(left[some] * (total + escape)[some] / escape[some])
+        suffixes, chances = known, seen / (total + escape)[of]
+        levels.append(Level(known, -np.log2(chances), contexts, escapes))
+    return levels
+
+
+def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Bits that each n-gram's last byte costs after the others."""
+    bits, left = np.zeros(len(grams)), np.arange(len(grams))
+    for order, level in reversed(list(enumerate(levels, 1))):
+        wanted = _last(grams[left], order)
+        known, at = _find(level.grams, wanted)
+        bits[left[known]] += level.bits[at[known]]
+        left, wanted = left[~known], wanted[~known]
+        known, at = _find(level.contexts, wanted >> 8)
+        bits[left[known]] += level.escapes[at[known]]
+    bits[left] += np.log2(BYTES)
+    return bits
+
+
+def _last(grams: np.ndarray, size: int) -> np.ndarray:
+    return grams & np.uint32((1 << 8 * size) - 1)
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
+    return ascending[at] == wanted, at
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    symbols: np.ndarray
-    bits: dict[str, np.ndarray]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of a text and its share of belief among all languages."""
-        if not self.bits or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        grams = encode(text.lower().encode(), self.symbols)
-        costs = np.array([table[grams].sum(dtype=np.float64) for table in self.bits.values()])
-        best = int(costs.argmin())
-        return list(self.bits)[best], float(1 / np.exp2(np.maximum(costs[best] - costs, -1000)).sum())
+    levels: dict[str, list[Level]]
+
+    def predict(self, texts: Iterable[str | None]) -> pd.DataFrame:
+        """Each text's language (``lang``), its share of belief among all languages
+        (``score``) and the bits that a byte costs in it (``bits``)."""
+        found: list[tuple[str, float, float | None]] = []
+        block: dict[int, np.ndarray] = {}
+        size = 0
+        for text in texts:
+            if self.levels and text and any(map(str.isalpha, text)):
+                block[len(found)] = grams_of(text.lower())
+                size += len(block[len(found)])
+            found.append((UNDETERMINED, 0.0, None))
+            if size >= BLOCK_BYTES:
+                self._fill(found, block)
+                block, size = {}, 0
+        self._fill(found, block)
+        return pd.DataFrame(found, columns=["lang", "score", "bits"])
+
+    def _fill(self, found: list[tuple[str, float, float | None]], block: dict[int, np.ndarray]) -> None:
+        if not block:
+            return
+        # Every distinct n-gram is looked up once for all texts of the block.
+        places, distinct = pd.factorize(np.concatenate(list(block.values())))
+        sizes = np.array([len(grams) for grams in block.values()])
+        starts = np.cumsum(sizes) - sizes
+        costs = np.array([np.add.reduceat(code_lengths(levels, distinct)[places], starts)
+                          for levels in self.levels.values()])
+        best, least = costs.argmin(0), costs.min(0)
+        scores = 1 / np.exp2(np.maximum(least - costs, -1000)).sum(0)
+        langs = list(self.levels)
+        for row, lang, score, bits in zip(block, best, scores, least / sizes, strict=True):
+            found[row] = langs[lang], float(score), float(bits)
 
 
 def train(texts: DataFrame) -> LanguageModel:
     """Learn from every row with a ``lang`` and a ``text``; other rows are passed over."""
     known = texts.select("lang", F.lower("text").alias("text")).where("lang is not null and text is not null")
-    symbols = frequent_bytes(known)
-    return LanguageModel(symbols, {lang: code_lengths(counts)
-                                   for lang, counts in count_grams(known, symbols).items()})
+    return LanguageModel({lang: learn(*counts) for lang, counts in count_grams(known).items()})
 
 
 def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` (0 to 1) for each text.
+    """A struct of ``lang``, ``score`` (0 to 1) and ``bits`` (per byte) for each text.
 
-    Texts that are null or have no letter are ``und`` with score 0, as is everything if
-    the model has seen no text. Equal code lengths go to the language first in the alphabet.
+    Texts that are null or have no letter are ``und`` with score 0 and null bits, as is
+    everything if the model has seen no text. Equal code lengths go to the language first in
+    the alphabet.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, bits double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(one) for one in texts], columns=["lang", "score"])
+            yield shared.value.predict(texts)
 
     return predict(text)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 from hashlib import sha256
 from itertools import pairwise
 
@@ -194,10 +195,21 @@ def test_languages_of_held_out_documents(docs, none):
 
 def test_code_lengths_are_those_of_a_distribution():
     draw = np.random.default_rng(0)
-    counts = np.zeros(language.SYMBOLS ** language.ORDER, np.int64)
-    counts[draw.integers(0, len(counts), 5000)] += 1
-    chances = np.exp2(-language.code_lengths(counts)).reshape(-1, language.SYMBOLS).sum(1)
-    assert chances == pytest.approx(np.ones(len(chances)), abs=1e-4)
+    grams = np.unique(np.concatenate([draw.integers(0, 1 << 32, 3000), (0x616263 << 8) + np.arange(256)])).astype(np.uint32)
+    levels = language.learn(grams, draw.integers(1, 9, len(grams)))
+    contexts = np.concatenate([grams[::50] >> 8, draw.integers(0, 1 << 24, 50), [0x616263]]).astype(np.uint32)
+    bits = language.code_lengths(levels, ((contexts << 8)[:, None] + np.arange(256, dtype=np.uint32)).reshape(-1))
+    assert np.exp2(-bits).reshape(-1, 256).sum(1) == pytest.approx(np.ones(len(contexts)))
+
+
+def test_languages_of_a_rare_script_are_told_apart(spark):
+    signs = {"xa": "山川田木林森", "xb": "言語話読書記"}  # two made-up languages among much Latin text
+    draw = random.Random(3)
+    rows = [(n, "en", string.printable * 20) for n in range(40)]
+    rows += [(100 + n, lang, "".join(draw.choices(signs[lang], k=20))) for n in range(40) for lang in [("xa", "xb")[n % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language.identify(docs).join(docs, "doc_id").where("held_out and lang <> 'en'").collect()
+    assert len(found) > 5 and all(row["lang_pred"] == row["lang"] for row in found)
 
 
 def test_fingerprints_add_up_whatever_the_order():
