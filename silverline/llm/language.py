@@ -20,12 +20,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.common import checked_broadcast, materialise
 from silverline.llm.grams import count_grams
 from silverline.llm.quality import ORDER, grams_of
 
 UNDETERMINED = "und"
 BYTES = 256
 BLOCK_BYTES = 1 << 20      # text that is looked up together
+LENGTHS = 7                # classes of text length
+ENOUGH = 100               # texts that a length class needs for a limit of its own
+QUANTILE = 0.95            # of the bits per byte that texts of a language take
+MARGIN = 1.4               # how far beyond the quantile a text may lie
 
 
 class Level(NamedTuple):
@@ -153,5 +158,49 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents whose language can be told with at least ``least_score``; all columns stay."""
-    return docs.where(predicted(docs.sparkSession, train(docs), docs["text"])["score"] >= least_score)
+    """Documents whose language can be told with at least ``least_score``; all columns stay.
+
+    A text must also read like its language: a byte may not take many more bits than is usual
+    for texts of that language and a similar length. Texts are judged by what the other half
+    of the texts teaches, lest they vouch for themselves. So a language that only one text is
+    labelled with can't be told.
+    """
+    key = F.xxhash64(docs["text"])
+    halves = [docs.where(docs["text"].isNotNull() & (F.pmod(key, F.lit(2)) == half)) for half in (0, 1)]
+    judged = [half.select(key.alias("text_key"), "lang", _length(F.octet_length("text")).alias("length"),
+                          predicted(docs.sparkSession, train(other), half["text"]).alias("found"))
+              for half, other in zip(halves, reversed(halves), strict=True)]
+    scores = materialise(judged[0].union(judged[1]), "language-scores")
+    usual = scores.where("lang = found.lang").groupBy("lang", "length") \
+        .agg(F.count(F.lit(1)).alias("texts"), F.percentile_approx("found.bits", [0.5, QUANTILE], 10_000).alias("bits"))
+    limits = docs.sparkSession.createDataFrame(
+        most_bits([(row["lang"], row["length"], row["texts"], *row["bits"]) for row in usual.collect()]),
+        "known string, size int, most double")
+    fits = (F.col("found.score") >= least_score) & (F.col("found.bits") <= F.col("most"))
+    rejected = materialise(
+        scores.join(F.broadcast(limits), (F.col("found.lang") == F.col("known")) & (F.col("length") == F.col("size")), "left")
+        .where(~F.coalesce(fits, F.lit(False))).select("text_key").distinct(), "unidentified")
+    return docs.where(docs["text"].isNotNull()) \
+        .join(checked_broadcast(rejected), key == rejected["text_key"], "left_anti")
+
+
+def _length(size: Column) -> Column:
+    """Length classes: each spans four times the bytes of the one before; the last is open."""
+    return F.least(F.floor(F.log2(F.greatest(size, F.lit(1))) / 2), F.lit(LENGTHS - 1)).cast("int")
+
+
+def most_bits(usual: list[tuple[str, int, int, float, float]]) -> list[tuple[str, int, float]]:
+    """The bits a byte may take, by language and length class.
+
+    ``usual`` has language, length class, number of texts, and the median and high quantile of
+    their bits. Classes with few texts take the limit of the nearest one with enough, or of the
+    fullest. A quarter of the length spreads twice as much around the median.
+    """
+    limits = []
+    for lang in sorted({row[0] for row in usual}):
+        classes = [row[1:] for row in usual if row[0] == lang]
+        enough = [row for row in classes if row[1] >= ENOUGH] or [max(classes, key=lambda row: row[1])]
+        for length in range(LENGTHS):
+            near, _, median, high = min(enough, key=lambda row: (abs(row[0] - length), row[0]))
+            limits.append((lang, length, median + (high * MARGIN - median) * 2.0 ** max(0, near - length)))
+    return limits

@@ -212,6 +212,29 @@ def test_languages_of_a_rare_script_are_told_apart(spark):
     assert len(found) > 5 and all(row["lang_pred"] == row["lang"] for row in found)
 
 
+def test_only_texts_in_learned_languages_are_kept(docs, none):
+    draw = random.Random(4)
+    noise = [(900 + n, "".join(draw.choices(string.ascii_lowercase + "   ", k=200)), ["en", None][n % 2]) for n in range(4)]
+    other = [(910, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", None),
+             (911, "Все люди рождаются свободными и равными в своем достоинстве и правах.", None),
+             (912, _prose("fr", 50, 912), None)]
+    more = docs.sparkSession.createDataFrame(noise + other, "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs.unionByName(more, allowMissingColumns=True))
+    ids = [row["doc_id"] for row in kept.collect()]
+    assert kept.columns == docs.columns
+    assert {*range(120), 205, 912} <= set(ids) and ids.count(203) == 2
+    assert not {200, 201, 202, 204, 910, 911, *range(900, 904)} & set(ids)
+    assert language.keep_identified(none).count() == 0
+
+
+def test_lengths_with_few_texts_borrow_their_limit():
+    limits = {(lang, length): most for lang, length, most in
+              language.most_bits([("en", 4, 500, 2.0, 2.5), ("en", 2, 3, 9.0, 9.0), ("fr", 5, 1, 2.0, 2.0)])}
+    assert limits["en", 4] == limits["en", 6] == pytest.approx(3.5)
+    assert limits["en", 3] == pytest.approx(5.0) and limits["en", 2] == pytest.approx(8.0)
+    assert limits["fr", 5] == pytest.approx(2.8)
+
+
 def test_fingerprints_add_up_whatever_the_order():
     first, second = "one two three four\nfive six", "seven eight nine"
     whole = fingerprints.fingerprint(f"{first}\n{second}")
