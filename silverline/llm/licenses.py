@@ -4,7 +4,8 @@ Windows as long as a notice slide over the text, overlapping by three quarters,
 of them holds any whole occurrence. A window and a notice whose MinHash values agree in some
 band are compared exactly: the notice is found if the window contains enough of its
 five-word shingles. There are as many bands as it takes to meet every such window with the
-wanted probability. All of it runs as DataFrame functions.
+wanted probability. Licenses with much wording in common are told apart by the shingles that
+only one of them has. All of it runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,6 +23,19 @@ SHINGLE = 5
 CONTAINED = 0.8
 RECALL = 0.9999
 
+_GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+_GNU_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+              "the Free Software Foundation, {}version {} of the License")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: {} Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. {} Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the distribution. ")
+_BSD_NAMES = ("{} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission. ")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+
 # Notices by SPDX identifier, as they are commonly worded.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -31,13 +45,14 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
-    ("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation; either version 2 of the License"),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    *[("BSD-2-Clause", _BSD.format(*marks) + _BSD_END) for marks in ("**", "12")],
+    *[("BSD-3-Clause", (_BSD + _BSD_NAMES).format(*marks) + _BSD_END) for marks in ("***", "123")],
+    *[(f"{name}-{scope}", _GNU_TERMS.format(kind, either, version))
+      for name, kind, version in _GNU for scope, either in (("only", ""), ("or-later", "either "))],
+    *[(f"{name}-{scope}", f"licensed under the GNU {kind} Public License, version {version}{later}")
+      for name, kind, version in _GNU for scope, later in (("only", ""), ("or-later", " or later"))],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -87,21 +102,39 @@ def telling_words(notices: list[str]) -> list[str]:
     return chosen
 
 
+def tell_apart(notices: list[tuple[str, list[int]]]) -> list[tuple[list[list[int]], list[int]]]:
+    """What tells each notice (license and shingles) from similar ones of other licenses.
+
+    First, sets of shingles of each of which a passage must have one: those that a similar
+    notice lacks. Second, shingles that it must not have or run into: those with which a
+    longer notice goes on that contains the whole of this one.
+    """
+    found = []
+    for license, shingles in notices:
+        mine = set(shingles)
+        others = [set(other) for name, other in notices if name != license and 2 * len(mine.intersection(other)) >= len(mine)]
+        found.append(([sorted(mine - other) for other in others if mine - other],
+                      sorted(set().union(*[other - mine for other in others if mine <= other]))))
+    return found
+
+
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Every license of which a document contains a notice.
 
     Returns ``doc_id``, ``license``, ``containment`` (the share of the notice's shingles, 0.8
     to 1) and ``word``, where the best window starts (from 0). Documents without a notice,
-    null and empty texts give no row; repeated ids share theirs. Extra columns are ignored.
+    null and empty texts give no row; repeated ids share theirs. Wording that several licenses
+    share is no notice of any of them. Extra columns are ignored.
     """
     spark = docs.sparkSession
     notices = notices or NOTICES
-    templates = materialise(
-        spark.createDataFrame(notices, "license string, notice string")
-        .select("license", F.array_distinct(_shingles(F.col("notice"))).alias("wanted")), "notices") \
-        .withColumn("length", F.size("wanted"))
-    known = sorted({shingle for row in templates.collect() for shingle in row["wanted"]})
-    lengths = sorted({row["length"] for row in templates.select("length").distinct().collect()})
+    worded = [(row["license"], row["wanted"]) for row in spark.createDataFrame(notices, "license string, notice string")
+              .select("license", F.array_distinct(_shingles(F.col("notice"))).alias("wanted")).collect()]
+    templates = spark.createDataFrame(
+        [(*notice, len(notice[1]), *marks) for notice, marks in zip(worded, tell_apart(worded), strict=True)],
+        "license string, wanted array<long>, length int, telling array<array<long>>, beyond array<long>")
+    known = sorted({shingle for _, wanted in worded for shingle in wanted})
+    lengths = sorted({len(wanted) for _, wanted in worded})
     bands = max(map(_bands, lengths))
 
     # Any text with a notice has one of a few words, which is quickly seen.
@@ -118,11 +151,14 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
 
     windows = texts.select("doc_id", "shingles", "known", F.explode(F.flatten(F.array(*map(starts, lengths)))).alias("at")) \
         .select("doc_id", "known", "at.word", "at.length",
-                F.slice("shingles", F.col("at.word") + 1, F.col("at.width")).alias("window")) \
+                F.slice("shingles", F.col("at.word") + 1, F.col("at.width")).alias("window"),
+                F.slice("shingles", F.col("at.word") + F.col("at.width") + 1, SHINGLE).alias("after")) \
         .where(F.arrays_overlap("window", "known")).drop("known")
     signed = windows.select("*", F.posexplode(_signature(F.col("window"), bands)).alias("band", "value"))
     wanted = templates.select("*", F.posexplode(_signature(F.col("wanted"), bands)).alias("band", "value"))
-    found = signed.join(F.broadcast(wanted), ["length", "band", "value"]).select(
+    told = F.forall("telling", lambda some: F.arrays_overlap(F.col("window"), some)) \
+        & ~F.arrays_overlap(F.concat("window", "after"), F.col("beyond"))
+    found = signed.join(F.broadcast(wanted), ["length", "band", "value"]).where(told).select(
         "doc_id", "license", "word",
         (F.size(F.array_intersect("window", "wanted")) / F.col("length")).alias("containment"))
     best = F.max(F.struct("containment", (-F.col("word")).alias("back")))

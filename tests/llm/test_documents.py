@@ -146,6 +146,14 @@ def test_license_scan_finds_whole_and_slightly_changed_notices(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_licenses_with_similar_notices_are_told_apart(spark):
+    texts = [(license, f"{_prose('en', 40, n)} {notice}. {_prose('fr', 40, n)}") for n, (license, notice) in enumerate(licenses.NOTICES)]
+    texts.append(("GPL-2.0-only", "Licensed under the GNU General Public License, version 2"))
+    table = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((row["doc_id"], row["license"]) for row in licenses.scan_licenses(table).collect())
+    assert found == [(n, license) for n, (license, _) in enumerate(texts)]
+
+
 def test_mixing_repeats_small_sources_up_to_the_limit(spark, docs, none):
     table = spark.createDataFrame([(n, "a b c", "small" if n % 10 == 0 else "large") for n in range(2000)],
                                   "doc_id long, text string, source string")
