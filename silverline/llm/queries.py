@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import (embeddings, fingerprints, language, licenses, mixing, packing, quality,
-                            sharding, simhash, warc)
+from silverline.llm import (embeddings, exact, fingerprints, language, licenses, mixing, packing, quality,
+                            resampling, sharding, simhash, warc)
 from silverline.session import new_run_root
 
 
@@ -80,3 +80,15 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Additive fingerprints of every document and of an edited copy, and their likeness."""
     return fingerprints.compare_edits(_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts; a twentieth is drawn by it."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document and the one that stays of those with its text."""
+    known = exact.ExactDuplicates(spark, f"{tables_dir}/documents.parquet", new_run_root(spark, "exact-duplicates"))
+    known.update()
+    return known.documents().withColumnRenamed("digest", "text_sha256")
