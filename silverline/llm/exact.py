@@ -27,8 +27,13 @@ from silverline.streaming.gold import read_changelog, start_changelog
 
 AVAILABLE_NOW = {"availableNow": True}
 PLACE = ["file", "row"]
-PLACES = 500_000           # places that are broadcast at most; more are joined by a shuffle
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+BROADCAST = 100_000        # digests or places that are broadcast at most; more are joined by a shuffle
+# State in RocksDB. Only what changed is saved, and no room is set aside in advance, since a
+# state has as many stores as a shuffle has partitions.
+_STATE = "spark.sql.streaming.stateStore."
+ON_DISK = {f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           f"{_STATE}rocksdb.changelogCheckpointing.enabled": "true",
+           f"{_STATE}rocksdb.allowFAllocate": "false"}
 
 
 def normalised(text: str | Column = "text") -> Column:
@@ -46,13 +51,15 @@ def _place() -> list[Column]:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    """Streams started inside keep their state in RocksDB."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Streams started inside keep their state on disk."""
+    before = {name: spark.conf.get(name, None) for name in ON_DISK}
+    for name, value in ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 class ExactDuplicates:
@@ -109,7 +116,7 @@ class ExactDuplicates:
 
     def _mixed_digests(self, noted: DataFrame, groups: DataFrame) -> DataFrame:
         """Digests that different texts share, from comparing all texts whose digest isn't their own."""
-        hits = noted.join(checked_broadcast(groups.where("size > 1").select("digest")), "digest", "left_semi")
+        hits = noted.join(checked_broadcast(groups.where("size > 1").select("digest"), BROADCAST), "digest", "left_semi")
         texts = self._texts_at(hits).groupBy("digest", "text").agg(F.count(F.lit(1)).alias("copies"))
         return materialise(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"))
                            .where("texts > 1").select("digest"), "mixed-digests")
@@ -117,7 +124,7 @@ class ExactDuplicates:
     def _texts_at(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the text that lies at their place."""
         texts = self.spark.read.schema(self.schema).parquet(self.source).select(normalised().alias("text"), *_place())
-        return texts.join(checked_broadcast(rows, PLACES), PLACE)
+        return texts.join(checked_broadcast(rows, BROADCAST), PLACE)
 
     @staticmethod
     def _described(rows: DataFrame) -> DataFrame:
