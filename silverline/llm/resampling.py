@@ -29,8 +29,8 @@ from silverline.llm.common import materialise, number_rows
 
 BUCKETS = 10_000
 LONGEST = 3                # words in a feature
-BLOCK_BYTES = 4 << 20      # text that is split together
-KNOWN = 500_000            # distinct stretches that a task remembers
+BLOCK_BYTES = 1 << 20      # text that is split together
+KNOWN = 300_000            # distinct stretches that a task remembers
 # Digits, letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
