@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.common import checked_broadcast, materialise
-from silverline.llm.grams import count_grams
-from silverline.llm.quality import ORDER, grams_of
+from silverline.llm.quality import ORDER, gram_table, grams_of
 
 UNDETERMINED = "und"
 BYTES = 256
 BLOCK_BYTES = 1 << 20      # text that is looked up together
+TRAINING_BYTES = 32 << 20  # text that a language is learnt from
 LENGTHS = 7                # classes of text length
 ENOUGH = 100               # texts that a length class needs for a limit of its own
 QUANTILE = 0.95            # of the bits per byte that texts of a language take
@@ -120,10 +120,19 @@ class LanguageModel:
             found[row] = langs[lang], float(score), float(bits)
 
 
-def train(texts: DataFrame) -> LanguageModel:
-    """Learn from every row with a ``lang`` and a ``text``; other rows are passed over."""
+def train(texts: DataFrame, most_bytes: int = TRAINING_BYTES) -> LanguageModel:
+    """Learn from rows with a ``lang`` and a ``text``; other rows are passed over.
+
+    Of each language about ``most_bytes`` of text are read, a choice by the texts' hashes. That
+    bounds the model, which the driver gathers and every task holds.
+    """
     known = texts.select("lang", F.lower("text").alias("text")).where("lang is not null and text is not null")
-    return LanguageModel({lang: learn(*counts) for lang, counts in count_grams(known).items()})
+    sizes = known.groupBy("lang").agg((most_bytes / F.sum(F.octet_length("text"))).alias("share"))
+    chosen = known.join(checked_broadcast(sizes), "lang") \
+        .where(F.coalesce(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < F.col("share") * (1 << 20), F.lit(False)))
+    rows = gram_table(chosen, ["lang"]).toArrow().to_pandas().sort_values("gram")
+    return LanguageModel({lang: learn(group["gram"].to_numpy(np.uint32), group["n"].to_numpy())
+                          for lang, group in rows.groupby("lang")})
 
 
 def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

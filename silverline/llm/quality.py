@@ -5,24 +5,27 @@ Its counts stay in tables that Spark shards by n-gram. To score documents, each
 them asks for the n-grams it contains, a join with the counts gives their probabilities, and
 the block's texts are then read against the answer. A document is rejected when its
 perplexity lies outside the quantiles that trusted documents of its language and length span.
+No text is judged by a model that has seen it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.common import checked_broadcast, materialise, range_buckets
+from silverline.llm.common import checked_broadcast, materialise
 
 ORDER = 4
 QUANTILES = (0.005, 0.995)
 MARGIN = 1.1               # how far beyond the quantiles a perplexity may lie
 BLOCK_BYTES = 16 << 20     # text that is scored together
+COUNT_BYTES = 1 << 20      # text whose n-grams are counted together
+LENGTHS = 7                # classes of text length
+ENOUGH = 20                # trusted texts that a length class needs for a range of its own
 _KEY = ["lang", "gram"]
 
 
@@ -36,14 +39,26 @@ def grams_of(text: str) -> np.ndarray:
     return grams
 
 
-def _gram_table(texts: DataFrame, keys: list[str]) -> DataFrame:
+def _counted(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of texts and their counts, for each ``COUNT_BYTES`` or so."""
+    block, size = [], 0
+    for text in texts:
+        block.append(grams_of(text))
+        size += len(block[-1])
+        if size >= COUNT_BYTES:
+            yield np.unique(np.concatenate(block), return_counts=True)
+            block, size = [], 0
+    if block:
+        yield np.unique(np.concatenate(block), return_counts=True)
+
+
+def gram_table(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``gram`` and ``n``, how often it occurs in the texts of each combination of ``keys``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for values, group in batch.groupby(keys):
-                grams, n = np.unique(np.concatenate([grams_of(text) for text in group["text"]]),
-                                     return_counts=True)
-                yield pd.DataFrame(dict(zip(keys, values, strict=True)) | {"gram": grams.astype(np.int64), "n": n})
+                for grams, n in _counted(group["text"]):
+                    yield pd.DataFrame(dict(zip(keys, values, strict=True)) | {"gram": grams.astype(np.int64), "n": n})
 
     types = dict(texts.dtypes)
     schema = ", ".join(f"{key} {types[key]}" for key in keys) + ", gram long, n long"
@@ -91,60 +106,86 @@ def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> D
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """Documents with text; no language counts as a language of its own."""
-    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text",
-                       _row_key(docs).alias("row_key")).where("text <> ''")
+    """Documents with text; no language counts as a language of its own. Equal texts are in the
+    same ``half``."""
+    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text", _row_key(docs).alias("row_key"),
+                       F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")).where("text <> ''")
 
 
 def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["lang"], docs["text"])
 
 
+def _model(half: Column) -> Column:
+    """The name of the model that judges a half of a language's texts."""
+    return F.concat_ws("/", "lang", half.cast("string"))
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``row_key``, ``bytes`` and ``perplexity`` (per byte) of documents
-    with text, under a model of all ``trusted`` documents."""
-    counts = materialise(_gram_table(_texts(trusted), ["lang"]), "gram-counts")
-    texts = _texts(docs)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = range_buckets(texts.withColumn("place", F.coalesce("doc_id", "row_key")), "place", "block",
-                          max(2, math.ceil(size / BLOCK_BYTES)))
-    wanted = materialise(_gram_table(texts, ["block", "lang"]).drop("n"), "wanted-grams")
-    chances = wanted.join(probabilities(wanted.select(*_KEY).distinct(), counts), _KEY)
+    with text.
+
+    Each half of the texts is read with a model of the ``trusted`` ones in the other half, so
+    trusted texts are as new to their model as others are.
+    """
+    counts = materialise(gram_table(_texts(trusted).select(_model(1 - F.col("half")).alias("lang"), "text"), ["lang"]), "gram-counts")
+    texts = _texts(docs).withColumn("model", _model(F.col("half"))).drop("half")
+    blocks = materialise(texts.groupBy("model").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks")), "blocks")
+    texts = texts.join(checked_broadcast(blocks), "model") \
+        .withColumn("block", F.pmod("row_key", F.col("blocks"))).drop("blocks")
+    wanted = materialise(gram_table(texts, ["model", "block"]).drop("n"), "wanted-grams")
+    chances = wanted.withColumnRenamed("model", "lang") \
+        .join(probabilities(wanted.select(F.col("model").alias("lang"), "gram").distinct(), counts), _KEY)
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        tables = {}
-        for lang, table in known.groupby("lang"):
-            table = table.sort_values("gram")
-            tables[lang] = table["gram"].to_numpy().astype(np.uint32), -np.log2(table["p"].to_numpy())
-        sizes, scores = [], []
-        for lang, text in zip(block["lang"], block["text"], strict=True):
-            grams, bits = tables[lang]
-            found = bits[np.searchsorted(grams, grams_of(text))]
-            sizes.append(len(found))
-            scores.append(2.0 ** found.mean())
-        return block[["doc_id", "lang", "row_key"]].assign(bytes=sizes, perplexity=scores)
-
-    return texts.drop("place").groupBy("block").cogroup(chances.groupBy("block")) \
+        order = known["gram"].to_numpy().argsort()
+        grams, bits = known["gram"].to_numpy().astype(np.uint32)[order], -np.log2(known["p"].to_numpy())[order]
+        found = [bits[np.searchsorted(grams, grams_of(text))] for text in block["text"]]
+        return block[["doc_id", "lang", "row_key"]].assign(
+            bytes=list(map(len, found)), perplexity=[2.0 ** costs.mean() for costs in found])
+
+    return texts.groupBy("model", "block").cogroup(chances.groupBy("lang", "block")) \
         .applyInPandas(score, "doc_id long, lang string, row_key long, bytes long, perplexity double")
 
 
+def usual_range(trusted: list[tuple[str, int, int, float, float, float]], margin: float = MARGIN) -> list[tuple[str, int, float, float]]:
+    """Lowest and highest perplexity to keep, by language and length class.
+
+    ``trusted`` has language, length class, number of texts, and the low quantile, median and high
+    quantile of their perplexities. Classes with few texts take the range of the nearest one with
+    enough; a quarter of the length spreads twice as much around the median. The fewer the texts,
+    the wider the range. A language without such a class has none.
+    """
+    ranges = []
+    for lang in sorted({row[0] for row in trusted}):
+        enough = [row[1:] for row in trusted if row[0] == lang and row[2] >= ENOUGH]
+        for length in range(LENGTHS if enough else 0):
+            near, texts, low, median, high = min(enough, key=lambda row: (abs(row[0] - length), row[0]))
+            spread = 2.0 ** max(0, near - length) * (1 + 10 / texts)
+            ranges.append((lang, length, median * (low / margin / median) ** spread, median * (high * margin / median) ** spread))
+    return ranges
+
+
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[float, float] = QUANTILES,
              margin: float = MARGIN) -> DataFrame:
     """Perplexity, limits (``low``, ``high``) and verdict (``kept``) of every document with text.
 
     ``trusted_ids`` has the ``doc_id`` of the documents to learn from. The limits are the
     ``quantiles`` of trusted documents of the same language and length, widened by
-    ``margin``; documents without such company are kept. Repeated rows are judged one by
-    one, and a null language is one of its own. Extra columns are ignored.
+    ``margin``; lengths with few of them borrow from others, and documents of languages with few
+    are kept. Repeated rows are judged one by one, and a null language is one of its own. Extra
+    columns are ignored.
     """
     ids = checked_broadcast(trusted_ids.select("doc_id").distinct())
     scores = materialise(perplexities(docs, docs.join(ids, "doc_id", "left_semi")), "perplexities")
     # Perplexities of short texts spread more; all texts from 4096 bytes on are alike.
-    scores = scores.withColumn("length", F.least(F.floor(F.log2("bytes") / 2), F.lit(6)))
-    limits = scores.join(ids, "doc_id", "left_semi").groupBy("lang", "length") \
-        .agg(F.percentile_approx("perplexity", list(quantiles), 10_000).alias("limits")) \
-        .select("lang", "length", (F.col("limits")[0] / margin).alias("low"), (F.col("limits")[1] * margin).alias("high"))
-    return scores.join(limits, ["lang", "length"], "left").select(
+    scores = scores.withColumn("length", F.least(F.floor(F.log2("bytes") / 2), F.lit(LENGTHS - 1)).cast("int"))
+    usual = scores.join(ids, "doc_id", "left_semi").groupBy("lang", "length").agg(
+        F.count(F.lit(1)).alias("texts"), F.percentile_approx("perplexity", [quantiles[0], 0.5, quantiles[1]], 10_000).alias("range"))
+    limits = docs.sparkSession.createDataFrame(
+        usual_range([(row["lang"], row["length"], row["texts"], *row["range"]) for row in usual.collect()], margin),
+        "lang string, length int, low double, high double")
+    return scores.join(F.broadcast(limits), ["lang", "length"], "left").select(
         "doc_id", "lang", "row_key", "perplexity", "low", "high",
         F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True)).alias("kept"))
 

@@ -156,17 +156,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
 def keep_first(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """One document of each class of near-duplicates, that with the smallest id.
 
-    All columns stay. Repeated rows of a kept id come once for each text they have. Rows
-    without an id can't be named and are all kept.
+    All columns stay. Rows without an id only stay if no near-duplicate has one. Repeated rows of
+    a kept id come once for each text they have.
     """
-    prints, classes = _classes(docs.where("doc_id is not null"), shingle, bits)
-    ids = materialise(prints.join(classes, "fingerprint").groupBy("doc_id").agg(
+    # Rows without an id get a number beyond all ids, the same for equal texts.
+    number = F.coalesce("doc_id", (1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    numbered = docs.withColumn("__number", number)
+    prints, classes = _classes(numbered.select(F.col("__number").alias("doc_id"), "text"), shingle, bits)
+    ids = materialise(prints.join(classes, "fingerprint").groupBy(F.col("doc_id").alias("__number")).agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"),
         F.count(F.lit(1)).alias("rows")).where("not first or rows > 1"), "dropped")
-    kept = docs.join(checked_broadcast(ids.where("not first").select("doc_id")), "doc_id", "left_anti")
-    repeated = checked_broadcast(ids.where("first").select("doc_id"))
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    kept = numbered.join(checked_broadcast(ids.where("not first").select("__number")), "__number", "left_anti")
+    repeated = checked_broadcast(ids.where("first").select("__number"))
+    return kept.join(repeated, "__number", "left_anti").unionByName(
+        kept.join(repeated, "__number", "left_semi").dropDuplicates(["__number", "text"])).select(docs.columns)
 
 
 def _classes(docs: DataFrame, shingle: int, bits: int) -> tuple[DataFrame, DataFrame]:

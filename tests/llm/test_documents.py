@@ -45,7 +45,7 @@ def none(spark):
 
 def test_gram_chances_sum_to_one(spark):
     texts = spark.createDataFrame([("en", _prose("en", 300, 1))], "lang string, text string")
-    counts = quality._gram_table(texts, ["lang"])
+    counts = quality.gram_table(texts, ["lang"])
     contexts = [int.from_bytes(b"the"), int.from_bytes(b" of"), int.from_bytes(b"xyz")]
     wanted = spark.createDataFrame([("en", context << 8 | last) for context in contexts for last in range(256)],
                                    "lang string, gram long")
