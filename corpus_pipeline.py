@@ -33,7 +33,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Even out the sources by repeating documents of small ones, up to twice."""
-    return mixing.mix_sources(docs, passes=2.0).drop("pass_number")
+    own = docs.withColumnRenamed("pass_number", "__pass_number")  # a column that the mixture would replace
+    return mixing.mix_sources(own, passes=2.0).drop("pass_number").withColumnRenamed("__pass_number", "pass_number")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
