@@ -44,6 +44,16 @@ def data_file_count(spark: SparkSession, path: str) -> int:
                if name.endswith(".parquet") and not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file atomically: write a hidden sibling, then rename it.
 

@@ -14,11 +14,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _SURVIVOR = "_survivor"
 _COPIES = "_copies"
 
 
+def _holds_map(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_holds_map(field.dataType) for field in kind.fields)
+    return isinstance(kind, MapType) or isinstance(kind, ArrayType) and _holds_map(kind.elementType)
+
+
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None,
                 arbitrary: bool = False) -> DataFrame:
     """One row per distinct ``keys`` value.
@@ -36,7 +43,13 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | No
         return df.select(*keys).distinct()
     ranked = list(order_by) if order_by else rest
     ranked += [c for c in rest if c not in ranked]
-    survivor = F.min(F.struct(*[F.col(c) for c in ranked])).alias(_SURVIVOR)
+    if any(_holds_map(df.schema[c].dataType) for c in rest):
+        # Maps have no order of their own; they rank by their JSON text.
+        order = [F.when(F.col(c).isNotNull(), F.to_json(F.struct(c))) if _holds_map(df.schema[c].dataType) else F.col(c)
+                 for c in ranked]
+        survivor = F.min_by(F.struct(*rest), F.struct(*order)).alias(_SURVIVOR)
+    else:
+        survivor = F.min(F.struct(*[F.col(c) for c in ranked])).alias(_SURVIVOR)
     picked = df.groupBy(*keys).agg(survivor)
     return picked.select(*[F.col(k) for k in keys],
                          *[F.col(f"{_SURVIVOR}.{c}").alias(c) for c in rest]).select(*df.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.functions.json import parse_event_time, parse_once
+from silverline.functions.json import is_json_object, parse_event_time, parse_once
 
 _OBJECT = ("id string, service string, status string, committed_at string, deployed_at string, "
            "opened_at string, restored_at string")
@@ -27,7 +27,8 @@ def delivery_metrics(records: DataFrame) -> DataFrame:
     successful deployment) and recovery time (incident opened to restored) are approximate
     medians in hours. Measures without anything to measure are null.
     """
-    found = records.select("resource", "fetched_at", "record_id", parse_once(F.col("body"), _OBJECT).alias("found"))
+    found = records.where(is_json_object(F.col("body"))) \
+        .select("resource", "fetched_at", "record_id", parse_once(F.col("body"), _OBJECT).alias("found"))
     latest = found.where("found.id is not null").groupBy("resource", "found.id").agg(
         F.max_by("found", F.struct("fetched_at", "record_id")).alias("found")).select("resource", "found.*")
     deployed = F.col("resource") == "deployments"

@@ -26,7 +26,7 @@ from silverline.layout import join_path
 from silverline.session import apply_lake_settings
 from silverline.sinks.files import write_counted
 from silverline.sources.configs import parsed_configs
-from silverline.sources.database import Slicing, SourceDatabase, check_identifier
+from silverline.sources.database import Slicing, SourceDatabase, check_identifier, slicing_over
 
 _log = logging.getLogger(__name__)
 
@@ -54,15 +54,16 @@ class TableEntry:
     connection_id: str | None
     table_name: str
     destination_path: str
+    slice_column: str | None = None
+    slices: int = 1
 
 
 def table_entries(configs: DataFrame) -> list[TableEntry]:
     """Database table entries of every loaded config (a control list, not data)."""
     loaded = parsed_configs(configs).where(F.col("status") == "loaded")
-    exploded = loaded.select("domain", F.explode("tables").alias("t")).select(
-        "domain", "t.connection_id", "t.table_name", "t.destination_path")
-    return [TableEntry(r.domain, r.connection_id, r.table_name, r.destination_path or "")
-            for r in exploded.collect()]
+    exploded = loaded.select("domain", F.explode("tables").alias("t")).select("domain", "t.*")
+    return [TableEntry(**{**row.asDict(), "destination_path": row.destination_path or ""})
+            for row in exploded.collect()]
 
 
 def ingest(spark: SparkSession, configs: DataFrame,
@@ -71,32 +72,48 @@ def ingest(spark: SparkSession, configs: DataFrame,
     """Snapshot every configured database table; one report row per table entry.
 
     ``databases`` gives the database of a source's ``connection_id``; if it raises, that
-    source's tables are reported as failed.
+    source's tables are reported as failed and others are none the worse. Where tables of
+    different databases would replace each other, all of them fail. A table whose entry names a
+    ``slice_column`` (integer) is read in that many parallel ``slices``.
     """
     entries = table_entries(configs)
-    unique = sorted({(e.connection_id, e.table_name, e.destination_path) for e in entries},
-                    key=lambda t: tuple(x or "" for x in t))
+    found: list[SourceDatabase] = []
+    numbers: dict[str | None, int] = {}    # by connection: the number of its database in ``found``
+    for connection_id in {entry.connection_id for entry in entries}:
+        try:
+            database = databases(connection_id)
+        except Exception:
+            _log.warning("There is no database for connection %s", connection_id, exc_info=True)
+            continue
+        if database not in found:
+            found.append(database)
+        numbers[connection_id] = found.index(database)
+
+    def key(entry: TableEntry) -> tuple:
+        return numbers.get(entry.connection_id), entry.table_name, entry.destination_path
+
+    unique = {key(entry): entry for entry in entries if entry.connection_id in numbers}
     writers = Counter((table, destination) for _, table, destination in unique)
 
-    def run(key):
-        connection_id, table, destination_path = key
+    def run(entry: TableEntry) -> tuple[int | None, str]:
+        table, destination = entry.table_name, entry.destination_path
         try:
-            if writers[table, destination_path] > 1:
-                raise ValueError("several connections write to this destination")
-            db = databases(connection_id)
-            if not db.has_table(spark, table):
+            if writers[table, destination] > 1:
+                raise ValueError("several databases write to this destination")
+            database = found[numbers[entry.connection_id]]
+            if not database.has_table(spark, table):
                 raise LookupError("the source has no such table")
-            return key, snapshot_table(spark, db, table, bronze_root, destination_path), "ok"
+            slicing = entry.slice_column and slicing_over(
+                database.key_range(spark, table, entry.slice_column), entry.slice_column, entry.slices)
+            return snapshot_table(spark, database, table, bronze_root, destination, slicing or None), "ok"
         except Exception:
-            _log.warning("Snapshot of %s from %s to %s failed", table, connection_id,
-                         snapshot_destination(destination_path, table), exc_info=True)
-            return key, None, "failed"
+            _log.warning("Snapshot of %s from %s to %s failed", table, entry.connection_id,
+                         snapshot_destination(destination, table), exc_info=True)
+            return None, "failed"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcome = {key: (rows, status) for key, rows, status in pool.map(run, unique)}
-    report = []
-    for e in entries:
-        rows, status = outcome[(e.connection_id, e.table_name, e.destination_path)]
-        report.append((e.domain, e.connection_id, e.table_name,
-                       snapshot_destination(e.destination_path, e.table_name), rows, status))
+        outcome = dict(zip(unique, pool.map(run, unique.values()), strict=True))
+    report = [(entry.domain, entry.connection_id, entry.table_name,
+               snapshot_destination(entry.destination_path, entry.table_name), *outcome.get(key(entry), (None, "failed")))
+              for entry in entries]
     return spark.createDataFrame(report, REPORT_DDL)

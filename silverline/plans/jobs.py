@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.layout import Lake
-from silverline.plans import customers, estimates, events, messages, orders, tables
+from silverline.plans import attribution, baskets, customers, estimates, events, messages, orders, tables
 from silverline.session import apply_lake_settings, new_run_root
 from silverline.sinks.files import write_counted, write_layer
 from silverline.sources.layers import read_layer
@@ -262,3 +262,11 @@ def signups_by_email_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_to_order_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.view_to_order_conversion(silver_events_frame(spark, tables_dir),
                                               silver_orders_frame(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(tables.orders(spark, tables_dir))
+
+
+def last_view_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.last_view_before_order(tables.orders(spark, tables_dir), bronze_events_frame(spark, tables_dir))

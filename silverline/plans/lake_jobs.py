@@ -6,6 +6,7 @@ it wrote, read back the way a downstream reader would read it.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from silverline.layout import Lake, join_path
 from silverline.plans import events, orders, tables
+from silverline.plans.history import SnapshotHistory
 from silverline.plans.ingest import ingest, snapshot_table
 from silverline.plans.jobs import (
     bronze_events_frame,
@@ -20,6 +22,7 @@ from silverline.plans.jobs import (
     silver_events_frame,
     silver_orders_frame,
 )
+from silverline.plans.purge import deleted_accounts, purge_accounts
 from silverline.plans.refresh import DAILY_SALES_TABLE, ENGAGEMENT_TABLE, refresh
 from silverline.sinks.files import write_counted, write_layer
 from silverline.sinks.topic import TopicFolder
@@ -29,13 +32,14 @@ from silverline.sources.database import even_slicing
 from silverline.sources.layers import read_landed, read_layer
 from silverline.functions.json import EVENT_SCHEMA_DDL
 from silverline.streaming.bronze import StreamTarget, land_events, run_to_end
+from silverline.streaming.conversions import stream_checkouts_with_views
 from silverline.streaming.gold import (
     read_changelog,
     stream_late_event_report,
     stream_product_engagement,
     stream_window_counts,
 )
-from silverline.streaming.silver import stream_silver_events
+from silverline.streaming.silver import stream_events_with_accounts, stream_silver_events
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +120,25 @@ def medallion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, lake, lake_warehouse(lake))
 
 
+def account_history_job(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """The history of all accounts after the snapshots of two days."""
+    history = SnapshotHistory(scratch_lake(spark, "account_history").silver("account_history"), ("user_id",))
+    accounts = tables.users(spark, tables_dir)
+    history.merge(tables.previous_users(spark, tables_dir), day - dt.timedelta(days=1))
+    history.merge(accounts, day)
+    return history.read(spark, accounts.schema)
+
+
+def deleted_account_purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build all layers, then remove the accounts that are gone since the day before."""
+    lake = scratch_lake(spark, "account_purge")
+    snapshot_table(spark, tables.source_database(tables_dir), tables.ORDERS_TABLE, lake.bronze_root(), "retail/orders/")
+    run_to_end(land_events(spark, tables.topic(tables_dir), StreamTarget.in_lake(lake, "bronze", "events_stream"), AVAILABLE_NOW))
+    refresh(spark, lake, lake_warehouse(lake))
+    gone = deleted_accounts(tables.previous_users(spark, tables_dir), tables.users(spark, tables_dir))
+    return purge_accounts(spark, lake, gone, join_path(lake.root, "_receipts", "purge"), lake_warehouse(lake))
+
+
 def warehouse_publish_daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish gold daily sales twice (the table is replaced, never appended); read it back."""
     lake = scratch_lake(spark, "publish_daily_sales")
@@ -167,6 +190,26 @@ def stream_silver_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, target.sink)
 
 
+def stream_events_with_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every event with its account's data to silver; stop and start the stream once."""
+    lake = scratch_lake(spark, "events_with_accounts")
+    target = StreamTarget.in_lake(lake, "silver", "events_with_accounts")
+    accounts = tables.users(spark, tables_dir).select("user_id", "email", "signup_date")
+    for _ in range(2):
+        run_to_end(stream_events_with_accounts(spark, tables.topic(tables_dir), accounts, target, AVAILABLE_NOW))
+    return read_landed(spark, target.sink)
+
+
+def stream_checkouts_with_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match checkouts to the views of the week before; stop and start the stream once."""
+    lake = scratch_lake(spark, "checkouts_with_views")
+    target = StreamTarget.in_lake(lake, "gold", "checkouts_with_views")
+    for _ in range(2):
+        run_to_end(stream_checkouts_with_views(spark, tables.topic(tables_dir), target, AVAILABLE_NOW,
+                                               state_partitions=cores(spark)))
+    return read_landed(spark, target.sink)
+
+
 def stream_product_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain product engagement from the topic; the latest counts per product."""
     lake = scratch_lake(spark, "stream_product_engagement")

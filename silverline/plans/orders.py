@@ -136,6 +136,9 @@ def product_repurchase_intervals(silver: DataFrame) -> DataFrame:
         F.avg("gap").alias("mean_gap_days"))
 
 
+COPIES = 10_000  # copies of a row that one task writes out at a time
+
+
 def orders_quarantine(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not reach silver, unchanged, with why it was dropped.
 
@@ -149,8 +152,13 @@ def orders_quarantine(bronze: DataFrame) -> DataFrame:
                        .when(parsed.isNull(), "amount_unparsable")
                        .when(~(parsed > 0), "amount_not_positive"))
     duplicates = F.when(F.col("_is_survivor"), F.col("_copies") - 1).otherwise(F.col("_copies"))
-    dup_rows = (rows.where(duplicates > 0)
-                .withColumn("_n", F.explode(F.sequence(F.lit(1), duplicates.cast("int"))))
+    # Copies are written out in two steps, so that the many copies of one row are dealt to many
+    # tasks, and no array is longer than ``COPIES``.
+    many = rows.where(duplicates > COPIES).select(
+        *ORDER_COLUMNS, duplicates.alias("_left"), F.explode(F.sequence(F.lit(0), duplicates - 1, F.lit(COPIES))).alias("_from"))
+    parts = rows.where(duplicates.between(1, COPIES)).select(*ORDER_COLUMNS, duplicates.alias("_n")).union(
+        many.repartition("_from").select(*ORDER_COLUMNS, F.least(F.col("_left") - F.col("_from"), F.lit(COPIES)).alias("_n")))
+    dup_rows = (parts.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
                 .select(*ORDER_COLUMNS, F.lit("duplicate").alias("reason")))
     dropped = (rows.where(F.col("_is_survivor"))
                .withColumn("reason", survivor_reason)

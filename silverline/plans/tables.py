@@ -37,8 +37,12 @@ def previous_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_database(tables_dir).read(spark, PREVIOUS_USERS_TABLE)
 
 
+# An export of one file may be a single scan task; its records are dealt to this many.
+EXPORT_TASKS = 8
+
+
 def topic(tables_dir: str) -> RetainedTopic:
-    return RetainedTopic(f"{tables_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet")
+    return RetainedTopic(f"{tables_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet", min_partitions=EXPORT_TASKS)
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:

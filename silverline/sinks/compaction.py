@@ -1,40 +1,26 @@
-"""Compacting a table of many small Parquet files into few large ones.
+"""Compacting tables and logs of many small Parquet files into few large ones.
 
-A compactable table is a folder of versions with commit markers:
+``compact`` rewrites any folder of Parquet files into a versioned table. ``rewrite_log`` does so
+for a log that a stream appends to, which goes on during the rewrite and after it; it can also
+change the log's rows, for example to remove some. See ``silverline.versions`` for how readers
+find the latest version.
 
-    <table>/v-0001/ ...          Parquet files of one version
-    <table>/_versions/v-0001     marker written once that version is complete
-
-``compact`` reads the current content (or, the first time, any folder of Parquet
-files such as a streaming sink, honouring its commit log), writes a new version with
-about ``target_file_bytes`` per file, and only then adds its marker. Readers use the
-highest marked version, so they see either the old version or the new one, never a
-mix; a version whose write failed has no marker and is never read. Nothing is
-deleted: old versions stay for readers that are still using them.
-
-File count comes from the input's own file sizes (Spark's ``_metadata.file_size``)
-and the rewrite uses ``coalesce``, which merges input partitions without a shuffle.
+The number of files comes from the size of the input's files, and the rewrite uses
+``coalesce``, which merges input partitions without a shuffle.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline import fs
 from silverline.layout import join_path
 from silverline.session import apply_lake_settings
+from silverline.versions import LogState, current_version, publish_version, versions_of
 
-MARKERS = "_versions"
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The highest version with a commit marker, or None for a plain folder."""
-    marked = [name for name in fs.list_names(spark, join_path(table, MARKERS))
-              if name.startswith("v-") and name[2:].isdigit()]
-    return max(marked, key=lambda name: int(name[2:]), default=None)
+TARGET_FILE_BYTES = 128 << 20
 
 
 def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -50,7 +36,7 @@ def _input_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
-def compact(spark: SparkSession, source: str, table: str, target_file_bytes: int = 128 << 20,
+def compact(spark: SparkSession, source: str, table: str, target_file_bytes: int = TARGET_FILE_BYTES,
             schema: str | None = None) -> str:
     """Rewrite ``source``'s rows into a new version of ``table``; return the version folder."""
     apply_lake_settings(spark)
@@ -58,11 +44,18 @@ def compact(spark: SparkSession, source: str, table: str, target_file_bytes: int
         content = read_current(spark, table, schema)
     else:
         content = (spark.read if schema is None else spark.read.schema(schema)).parquet(source)
-    files = max(1, math.ceil(_input_bytes(content) / max(1, target_file_bytes)))
-    # Number past every version folder, including one left unmarked by a failed run.
-    taken = [int(name[2:]) for name in fs.list_names(spark, table)
-             if name.startswith("v-") and name[2:].isdigit()]
-    version = f"v-{max(taken, default=0) + 1:04d}"
-    content.coalesce(files).write.mode("errorifexists").parquet(join_path(table, version))
-    fs.write_text(spark, join_path(table, MARKERS, version), version)
-    return version
+    return publish_version(content, table, _input_bytes(content), target_file_bytes)
+
+
+def rewrite_log(spark: SparkSession, log: str, schema: str, target_file_bytes: int = TARGET_FILE_BYTES,
+                change: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Publish a new version of a streamed log, after ``change`` if given.
+
+    What the stream commits meanwhile isn't part of the version and is read beside it. The
+    files that the version replaces stay where they are; no reader uses them any more.
+    """
+    apply_lake_settings(spark)
+    state = LogState.of(spark, log)
+    rows = state.read(spark, schema)
+    return publish_version(change(rows) if change else rows, versions_of(log), state.size(spark),
+                           target_file_bytes, stands_for=state.covered + state.newer)

@@ -22,10 +22,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_DOMAIN = "default_domain"
 DATABASE_TYPE = "database"
+DEFAULT_SLICES = 32        # parallel reads of a table that names a slice_column
 
 PARSED_DDL = (
     "status string, domain string, database_tables int, other_sources int, "
-    "tables array<struct<connection_id: string, table_name: string, destination_path: string>>, "
+    "tables array<struct<connection_id: string, table_name: string, destination_path: string, "
+    "slice_column: string, slices: int>>, "
     "message string"
 )
 
@@ -60,7 +62,9 @@ def parse_config(file_name: str | None, content: str | None) -> dict:
                 if isinstance(table, dict):
                     tables.append({"connection_id": _text(source.get("connection_id")),
                                    "table_name": _text(table.get("table_name")),
-                                   "destination_path": _text(table.get("destination_path"))})
+                                   "destination_path": _text(table.get("destination_path")),
+                                   "slice_column": _text(table.get("slice_column")),
+                                   "slices": table["slices"] if isinstance(table.get("slices"), int) else DEFAULT_SLICES})
         else:
             others += 1
     domain = doc.get("domain", DEFAULT_DOMAIN)

@@ -63,8 +63,13 @@ class Slicing:
 
 def even_slicing(keys: DataFrame, column: str, slices: int) -> Slicing:
     """Slices over the whole range of an integer column, from its least to its greatest value."""
-    least, greatest = keys.agg(F.min(column), F.max(column)).first()
-    return Slicing(column, least or 0, (greatest or 0) + 1, slices)
+    return slicing_over(keys.agg(F.min(column), F.max(column)), column, slices)
+
+
+def slicing_over(key_range: DataFrame, column: str, slices: int) -> Slicing:
+    """Slices over a range given as a row of its least and its greatest value."""
+    least, greatest = key_range.first()
+    return Slicing(column, int(least or 0), int(greatest or 0) + 1, slices)
 
 
 class SourceDatabase(Protocol):
@@ -72,6 +77,9 @@ class SourceDatabase(Protocol):
 
     def read(self, spark: SparkSession, table: str, slicing: Slicing | None = None) -> DataFrame: ...
 
+    def key_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """One row with the least and the greatest value of a column."""
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -98,6 +106,11 @@ class JdbcDatabase:
         preds = slice_predicates(slicing.column, slicing.lower, slicing.upper, slicing.slices)
         return spark.read.jdbc(self.url, table, predicates=preds, properties=self.options())
 
+    def key_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """One row with the least and the greatest value of a column, found by the database."""
+        query = f"(SELECT min({check_identifier(column)}) AS least, max({column}) AS greatest FROM {check_identifier(table)}) bounds"
+        return spark.read.jdbc(self.url, query, properties=self.options())
+
 
 def nanosecond_columns(path: str) -> dict[str, bool]:
     """Columns stored as ``TIMESTAMP(NANOS)`` in a local Parquet export, mapped to whether
@@ -148,12 +161,21 @@ class ParquetDatabase:
         nanos = nanosecond_columns(path)
         if not nanos:
             raise ValueError(f"{path} has nanosecond timestamps that could not be located")
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-        raw = spark.read.parquet(path)
+        switch = "spark.sql.legacy.parquet.nanosAsLong"
+        before = spark.conf.get(switch)
+        spark.conf.set(switch, "true")
+        try:
+            # The schema is settled here; a schema given to a later read needs no switch.
+            raw = spark.read.schema(spark.read.parquet(path).schema).parquet(path)
+        finally:
+            spark.conf.set(switch, before)
         return raw.withColumns({
             name: (instant_from_nanos(F.col(name)) if is_instant else local_from_nanos(F.col(name)))
             for name, is_instant in nanos.items()})
 
+    def key_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        return self._read_whole(spark, table).agg(F.min(column), F.max(column))
+
     def has_table(self, spark: SparkSession, table: str) -> bool:
         from silverline import fs
 

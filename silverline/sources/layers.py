@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from silverline.versions import LogState, current_version, versions_of
+
 
 class LayerMissing(Exception):
     """A layer folder does not exist or holds no committed data."""
@@ -38,8 +40,12 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str | None
 
     The folder itself is read (never a glob), so Spark consults the sink's
     ``_spark_metadata`` log and skips files of uncommitted or failed batches. With a
-    declared ``schema`` an empty but started sink reads as zero rows.
+    declared ``schema`` an empty but started sink reads as zero rows. If the log has been
+    rewritten, its latest version is read together with what the stream committed since.
     """
+    if current_version(spark, versions_of(path)):
+        state = LogState.of(spark, path)
+        return state.read(spark, schema or spark.read.parquet(state.version).schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -76,15 +76,13 @@ class RetainedTopic:
         return reader.option("recursiveFileLookup", "true"), folder
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Batch read. Like Kafka's ``minPartitions``: when the files split into fewer
-        scan tasks than ``min_partitions`` (default: the cluster's parallelism), the raw
-        records are spread round-robin first, so the CPU-heavy decode that follows
-        runs on every core. Large archives already split finely and are left alone."""
+        """Batch read. Like Kafka's ``minPartitions``: if the files split into fewer scan
+        tasks than ``min_partitions``, the raw records are spread round-robin first, so
+        that the decode that follows runs on more cores. Nothing moves unless asked for."""
         reader, folder = self._reader(spark, spark.read)
         records = reader.parquet(folder)
-        wanted = self.min_partitions or spark.sparkContext.defaultParallelism
-        if records.rdd.getNumPartitions() < wanted:
-            records = records.repartition(wanted)
+        if self.min_partitions and records.rdd.getNumPartitions() < self.min_partitions:
+            records = records.repartition(self.min_partitions)
         return records
 
     def read_stream(self, spark: SparkSession) -> DataFrame:

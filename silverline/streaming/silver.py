@@ -1,4 +1,6 @@
-"""Silver events kept current from the topic, deduplicated by event id across batches.
+"""Silver tables kept current from the topic.
+
+``stream_silver_events`` deduplicates by event id across batches.
 
 The first record of an id wins and every later copy is dropped, in whatever batch it
 arrives; all null ids count as one id. The set of seen ids lives in the streaming
@@ -8,7 +10,7 @@ state store inside the checkpoint (RocksDB is recommended for large id sets, see
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,3 +50,20 @@ def stream_silver_events(spark: SparkSession, topic, target: StreamTarget,
     apply_lake_settings(spark)
     return start(silver_event_stream(spark, topic, redelivery_window), target, trigger, name,
                  partitions=state_partitions)
+
+
+def stream_events_with_accounts(spark: SparkSession, topic, accounts: DataFrame, target: StreamTarget,
+                                trigger: dict | None = None,
+                                name: str = "events_with_accounts") -> StreamingQuery:
+    """Append every message with the data of its user's account.
+
+    ``accounts`` has one row per ``user_id``; its other columns are null for events without a
+    known user. It is read again for every batch, so accounts changed in place show up in later
+    events. The join keeps no state, and a batch's output is committed once, so a restart
+    neither loses nor repeats a message.
+    """
+    apply_lake_settings(spark)
+    known = accounts.withColumnRenamed("user_id", "_account")
+    events = decode_records(topic.read_stream(spark))
+    joined = events.join(known, events["user_id"].cast("long") == known["_account"], "left").drop("_account")
+    return start(joined, target, trigger, name)

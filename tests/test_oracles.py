@@ -65,6 +65,12 @@ JOBS = {
     "stream_late_event_report": lake_jobs.stream_late_event_report_job,
     "medallion_refresh": lake_jobs.medallion_refresh_job,
     "product_repurchase_intervals": jobs.product_repurchase_intervals,
+    "products_bought_together": jobs.products_bought_together,
+    "last_view_before_order": jobs.last_view_before_order,
+    "account_history": lake_jobs.account_history_job,
+    "deleted_account_purge": lake_jobs.deleted_account_purge_job,
+    "stream_events_with_accounts": lake_jobs.stream_events_with_accounts_job,
+    "stream_checkouts_with_views": lake_jobs.stream_checkouts_with_views_job,
 }
 
 ORACLES = oracle_queries()
