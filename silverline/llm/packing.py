@@ -12,8 +12,9 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ CAPACITY = 4096
 WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
-_CHUNKS_REMEMBERED = 1_000_000
+_CHUNKS_REMEMBERED = 600_000
 _TEXTS_AT_ONCE = 1_000
 
 
@@ -40,9 +41,10 @@ class ChunkTokenizer:
     def __init__(self, path: str, end_id: int):
         self._tokenizer = Tokenizer.from_file(path)
         self._end_id = end_id
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _ids(self, chunks: list[str]) -> list[tuple[int, ...]]:
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk, four bytes each, which take a third of the room of Python's numbers."""
         known = self._known
         if len(known) > _CHUNKS_REMEMBERED:
             known.clear()
@@ -53,7 +55,7 @@ class ChunkTokenizer:
             some = [chunks[at] for at in places]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             for at, chunk, item in zip(places, some, encoded, strict=True):
-                found[at] = known[chunk] = tuple(item.ids)
+                found[at] = known[chunk] = array("I", item.ids).tobytes()
         return found
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
@@ -61,8 +63,8 @@ class ChunkTokenizer:
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         chunks = parts.flatten().dictionary_encode()
         distinct = self._ids(chunks.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        table = np.fromiter(chain.from_iterable(distinct), np.uint32, sizes.sum())
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+        table = np.frombuffer(b"".join(distinct), np.uint32)
         # Copy each chunk's ids from the table to the chunk's place in the texts.
         which = chunks.indices.to_numpy()
         ends = np.append(0, np.cumsum(sizes[which]))

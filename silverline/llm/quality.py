@@ -140,9 +140,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         order = known["gram"].to_numpy().argsort()
         grams, bits = known["gram"].to_numpy().astype(np.uint32)[order], -np.log2(known["p"].to_numpy())[order]
-        found = [bits[np.searchsorted(grams, grams_of(text))] for text in block["text"]]
-        return block[["doc_id", "lang", "row_key"]].assign(
-            bytes=list(map(len, found)), perplexity=[2.0 ** costs.mean() for costs in found])
+        sizes, scores = [], []
+        for text in block["text"]:
+            costs = bits[np.searchsorted(grams, grams_of(text))]
+            sizes.append(len(costs))
+            scores.append(2.0 ** costs.mean())
+        return block[["doc_id", "lang", "row_key"]].assign(bytes=sizes, perplexity=scores)
 
     return texts.groupBy("model", "block").cogroup(chances.groupBy("lang", "block")) \
         .applyInPandas(score, "doc_id long, lang string, row_key long, bytes long, perplexity double")
