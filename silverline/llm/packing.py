@@ -14,7 +14,7 @@ import heapq
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
 _CHUNKS_REMEMBERED = 600_000
+_CHUNKS_KEPT = 100_000  # from one task to the next
 _TEXTS_AT_ONCE = 1_000
 
 
@@ -43,11 +44,16 @@ class ChunkTokenizer:
         self._end_id = end_id
         self._known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Only keep the chunks that came up first, which are the most frequent ones."""
+        self._known = dict(islice(self._known.items(), _CHUNKS_KEPT))
+
     def _ids(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk, four bytes each, which take a third of the room of Python's numbers."""
         known = self._known
         if len(known) > _CHUNKS_REMEMBERED:
-            known.clear()
+            self.forget()
+            known = self._known
         found = list(map(known.get, chunks))
         unseen = [at for at, ids in enumerate(found) if ids is None]
         for first in range(0, len(unseen), 10_000):
@@ -141,6 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
                             pieces, held = [], 0
         if pieces:
             yield _windows(pieces, capacity, first)[0]
+        encode.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
