@@ -28,7 +28,7 @@ WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
 _CHUNKS_REMEMBERED = 600_000
-_CHUNKS_KEPT = 100_000  # from one task to the next
+_CHUNKS_KEPT = 250_000  # from one task to the next
 _TEXTS_AT_ONCE = 1_000
 
 
