@@ -45,8 +45,12 @@ class ChunkTokenizer:
         self._known: dict[str, bytes] = {}
 
     def forget(self) -> None:
-        """Only keep the chunks that came up first, which are the most frequent ones."""
+        """Only keep the chunks that came up first, which are the most frequent ones.
+
+        Arrow's unused memory goes back to the system, since an idle worker would hold it.
+        """
         self._known = dict(islice(self._known.items(), _CHUNKS_KEPT))
+        pa.default_memory_pool().release_unused()
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk, four bytes each, which take a third of the room of Python's numbers."""
