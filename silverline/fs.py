@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -71,3 +75,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if not fs.rename(tmp, hpath):
         raise FileExistsError(path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder for what the block writes, and remove it again if the block fails."""
+    path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+    try:
+        yield path
+    except BaseException:
+        fs.delete(hpath, True)
+        raise

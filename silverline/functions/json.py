@@ -7,6 +7,8 @@ field is null while the other fields survive. Nothing is dropped and nothing rai
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,10 +81,41 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & is_json_value(text)
 
 
-def decode_event(value: Column, further: dict[str, str] | None = None) -> Column:
+# Everything up to the next number outside of strings, and that number. Each match starts where
+# the last one ended, so a string is never entered.
+_NEXT_NUMBER = r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def fields_as_text(text: Column, without: Collection[str] = ()) -> Column:
+    """The top-level fields of a JSON object by name, their values as text; null for other texts.
+
+    Texts lose their quotes and escapes, numbers are as written, and objects and arrays are JSON.
+    Of fields with the same name the last one counts. ``without`` names fields to leave out.
+    """
+    def entries(some: Column) -> Column:
+        return F.map_entries(F.from_json(F.when(is_json_object(text), some), "map<string,string>", _DECODE_OPTIONS))
+
+    # The parser writes 1.50 as 1.5, so numbers are also read as texts. That changes those inside
+    # of objects and arrays too, which are therefore taken from the first reading.
+    quoted = entries(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    fields = F.zip_with(entries(text), quoted, lambda plain, exact: F.struct(
+        plain["key"].alias("key"),
+        F.when(plain["value"].rlike(r"^[\[{]"), plain["value"]).otherwise(exact["value"]).alias("value")))
+    wanted = F.filter(fields, lambda field: ~field["key"].isin(*without)) if without else fields
+
+    def last_of_name(every: Column) -> Column:
+        names = F.transform(every, lambda field: field["key"])
+        return F.filter(every, lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field["key"]))
+
+    # Through an array of one, so that the fields are read once.
+    return F.map_from_entries(F.transform(F.array(wanted), last_of_name)[0])
+
+
+def decode_event(value: Column, further: dict[str, str] | None = None, others: str | None = None) -> Column:
     """Decode a binary or string payload into the event struct (see module docstring).
 
     ``further`` declares fields beyond the fixed schema, by name with their Spark type.
+    ``others`` names a map that takes all fields that aren't declared (``fields_as_text``).
     """
     text = message_text(value)
     further = further or {}
@@ -95,6 +128,7 @@ def decode_event(value: Column, further: dict[str, str] | None = None) -> Column
         raw["action"].alias("action"),
         parse_event_time(raw["timestamp"]).alias("timestamp"),
         *(raw[name].alias(name) for name in further),
+        *([fields_as_text(text, [*(name for name, _ in EVENT_FIELDS), *further]).alias(others)] if others else []),
     )
 
 

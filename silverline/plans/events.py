@@ -24,12 +24,14 @@ EVENT_COLUMNS = ["event_id", "user_id", "product_id", "action", "timestamp"]
 ENGAGEMENT_ACTIONS = {"view_item": "views", "add_to_cart": "added_to_cart", "checkout": "checkouts"}
 
 
-def decode_records(records: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
+def decode_records(records: DataFrame, further: dict[str, str] | None = None,
+                   others: str | None = None) -> DataFrame:
     """Topic records (Kafka shape) -> bronze events, one row per record.
 
-    ``further`` declares more message fields to keep, by name with their Spark type.
+    ``further`` declares more message fields to keep, by name with their Spark type. ``others``
+    names a column for those that nobody has declared.
     """
-    return records.select(decode_event(F.col("value"), further).alias("event")).select("event.*")
+    return records.select(decode_event(F.col("value"), further, others).alias("event")).select("event.*")
 
 
 def clean_events(bronze: DataFrame, at: dt.datetime | None = None) -> DataFrame:

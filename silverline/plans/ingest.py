@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from silverline.layout import join_path
 from silverline.session import apply_lake_settings
 from silverline.sinks.files import write_counted
-from silverline.sources.configs import parsed_configs
+from silverline.sources.configs import CleaningRules, parsed_configs
 from silverline.sources.database import Slicing, SourceDatabase, check_identifier, slicing_over
 
 _log = logging.getLogger(__name__)
@@ -56,13 +56,15 @@ class TableEntry:
     destination_path: str
     slice_column: str | None = None
     slices: int = 1
+    clean: CleaningRules | None = None
 
 
 def table_entries(configs: DataFrame) -> list[TableEntry]:
     """Database table entries of every loaded config (a control list, not data)."""
     loaded = parsed_configs(configs).where(F.col("status") == "loaded")
     exploded = loaded.select("domain", F.explode("tables").alias("t")).select("domain", "t.*")
-    return [TableEntry(**{**row.asDict(), "destination_path": row.destination_path or ""})
+    return [TableEntry(**{**row.asDict(), "destination_path": row.destination_path or "",
+                          "clean": row.clean and CleaningRules(*row.clean)})
             for row in exploded.collect()]
 
 

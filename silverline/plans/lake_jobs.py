@@ -120,6 +120,15 @@ def medallion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, lake, lake_warehouse(lake))
 
 
+def silver_events_undeclared_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver events that also carry the message fields that the event schema doesn't declare."""
+    lake = scratch_lake(spark, "undeclared_fields")
+    write_layer(events.decode_records(tables.records(spark, tables_dir), others="other_fields"),
+                lake.bronze("events_stream"))
+    write_counted(events.clean_events(read_layer(spark, lake.bronze("events_stream"))), lake.silver("events"))
+    return read_layer(spark, lake.silver("events"))
+
+
 def account_history_job(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """The history of all accounts after the snapshots of two days."""
     history = SnapshotHistory(scratch_lake(spark, "account_history").silver("account_history"), ("user_id",))

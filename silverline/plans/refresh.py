@@ -56,10 +56,13 @@ def _publish(warehouse: Warehouse | None, gold: DataFrame, table: str, rows: int
 
 
 def refresh(spark: SparkSession, lake: Lake, warehouse: Warehouse | None = None,
-            preview_rows: int = 5) -> DataFrame:
-    """Rebuild silver and gold (and publish gold); return one report row per table."""
+            preview_rows: int = 5, paths: RefreshPaths | None = None) -> DataFrame:
+    """Rebuild silver and gold (and publish gold); return one report row per table.
+
+    ``paths`` says where the tables lie, if not in their usual places in ``lake``.
+    """
     apply_lake_settings(spark)
-    paths = RefreshPaths.for_lake(lake)
+    paths = paths or RefreshPaths.for_lake(lake)
     report: list[tuple] = []
 
     bronze_orders = read_layer(spark, paths.bronze_orders)

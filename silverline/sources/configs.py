@@ -9,6 +9,7 @@ which can come from a config folder (``read_config_folder``) or any table of fil
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,11 +28,32 @@ DEFAULT_SLICES = 32        # parallel reads of a table that names a slice_column
 PARSED_DDL = (
     "status string, domain string, database_tables int, other_sources int, "
     "tables array<struct<connection_id: string, table_name: string, destination_path: string, "
-    "slice_column: string, slices: int>>, "
+    "slice_column: string, slices: int, clean: struct<key: array<string>, day: array<string>, "
+    "number: array<string>, positive: array<string>>>>, "
     "message string"
 )
 
 
+class CleaningRules(NamedTuple):
+    """The columns that each cleaning rule of a table names (see ``silverline.plans.cleaning``)."""
+
+    key: list[str]
+    day: list[str]
+    number: list[str]
+    positive: list[str]
+
+
+def parse_rules(rules) -> dict[str, list[str]] | None:
+    """A table's cleaning rules, each with a list of columns; None if it has none."""
+    if rules is None:
+        return None
+    if not isinstance(rules, dict) or not set(rules) <= set(CleaningRules._fields):
+        raise ValueError(f"cleaning rules must be among {', '.join(CleaningRules._fields)}")
+    columns = {name: rules.get(name) or [] for name in CleaningRules._fields}
+    return {name: [str(column) for column in (found if isinstance(found, list) else [found])]
+            for name, found in columns.items()}
+
+
 def _text(value) -> str | None:
     return None if value is None else str(value)
 
@@ -60,11 +82,16 @@ def parse_config(file_name: str | None, content: str | None) -> dict:
         if isinstance(source, dict) and source.get("type") == DATABASE_TYPE:
             for table in source.get("tables") or []:
                 if isinstance(table, dict):
+                    try:
+                        rules = parse_rules(table.get("clean"))
+                    except ValueError as err:
+                        return {**empty, "status": "invalid", "message": str(err)}
                     tables.append({"connection_id": _text(source.get("connection_id")),
                                    "table_name": _text(table.get("table_name")),
                                    "destination_path": _text(table.get("destination_path")),
                                    "slice_column": _text(table.get("slice_column")),
-                                   "slices": table["slices"] if isinstance(table.get("slices"), int) else DEFAULT_SLICES})
+                                   "slices": table["slices"] if isinstance(table.get("slices"), int) else DEFAULT_SLICES,
+                                   "clean": rules})
         else:
             others += 1
     domain = doc.get("domain", DEFAULT_DOMAIN)
