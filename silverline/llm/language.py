@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.common import checked_broadcast, materialise
+from silverline.llm.memory import tidy
 from silverline.llm.quality import ORDER, gram_table, grams_of
 
 UNDETERMINED = "und"
@@ -145,6 +146,7 @@ def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, bits double")
+    @tidy
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield shared.value.predict(texts)

@@ -23,13 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from silverline.llm.memory import tidy
+
 CAPACITY = 4096
 WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
 _CHUNKS_REMEMBERED = 600_000
 _CHUNKS_KEPT = 250_000  # from one task to the next
-_TEXTS_AT_ONCE = 1_000
+_TEXTS_AT_ONCE = 250
 
 
 class ChunkTokenizer:
@@ -45,12 +47,8 @@ class ChunkTokenizer:
         self._known: dict[str, bytes] = {}
 
     def forget(self) -> None:
-        """Only keep the chunks that came up first, which are the most frequent ones.
-
-        Arrow's unused memory goes back to the system, since an idle worker would hold it.
-        """
+        """Only keep the chunks that came up first, which are the most frequent ones."""
         self._known = dict(islice(self._known.items(), _CHUNKS_KEPT))
-        pa.default_memory_pool().release_unused()
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk, four bytes each, which take a third of the room of Python's numbers."""
@@ -128,6 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
     32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Repeated rows
     are packed as often as they come, null ids stay null, and extra columns are ignored.
     """
+    @tidy
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer, end_id)
         longest = max(1, min(LONGEST_PIECE, capacity))

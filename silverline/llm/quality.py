@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.llm.common import checked_broadcast, materialise
+from silverline.llm.memory import tidy
 
 ORDER = 4
 QUANTILES = (0.005, 0.995)
@@ -54,6 +55,7 @@ def _counted(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def gram_table(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``gram`` and ``n``, how often it occurs in the texts of each combination of ``keys``."""
+    @tidy
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for values, group in batch.groupby(keys):

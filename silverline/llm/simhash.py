@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from silverline.llm.common import checked_broadcast, materialise
 from silverline.llm.components import connected_components
+from silverline.llm.memory import tidy
 
 _AT_ONCE = 65_536  # shingles whose bits are counted together
 
@@ -103,6 +104,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     nodes = nodes.repartition("mask", "pattern").sortWithinPartitions("mask", "pattern")
     keep = np.array(masks, np.uint64)
 
+    @tidy
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         for batch in chain_end(batches):
@@ -174,6 +176,7 @@ def keep_first(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
 
 def _classes(docs: DataFrame, shingle: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """Each document's fingerprint, and each fingerprint's smallest linked id."""
+    @tidy
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
