@@ -8,6 +8,7 @@ read by decompressing one frame, and any Zstandard tool can still unpack the who
 
 from __future__ import annotations
 
+import datetime as dt
 import struct
 import uuid
 from base64 import b32encode
@@ -22,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.common import shuffle_partitions
+from silverline.llm.common import materialise, shuffle_partitions
 
 FRAME_BYTES = 1 << 20    # records are grouped into frames of about this size, unpacked
 BUNDLE_BYTES = 64 << 20  # and frames into bundles of about this size, packed
@@ -40,12 +41,13 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def record(record_id: str, url: str, payload: bytes, refers_to: str | None) -> bytes:
+def record(record_id: str, date: str, url: str, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record: the payload as a response, or a revisit that refers to an equal one."""
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if refers_to else 'response'}",
         f"WARC-Record-ID: <{record_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {''.join(url.split())}",
         f"WARC-Payload-Digest: sha1:{b32encode(sha1(payload).digest()).decode()}",
         f"X-Payload-Length: {len(payload)}",
@@ -119,9 +121,9 @@ def read_frames(store: fs.FileSystem, path: str, only: int | None = None) -> Ite
             at += packed
 
 
-def record_uri(page_id: int | None, digest: str) -> str:
-    """A page's record id, the same on every run; a page without id is named by its digest."""
-    return f"urn:x-digest:{digest}" if page_id is None else f"urn:x-page:{page_id}"
+def record_uri(page_id: int | None) -> str:
+    """A page's record id, the same on every run; a page without id gets a new one."""
+    return uuid.uuid4().urn if page_id is None else f"urn:x-page:{page_id}"
 
 
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
@@ -129,13 +131,18 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal HTML, that with the largest ``page_id`` is a response and the others
     revisit it (several rows with that same id are all responses). Null HTML is an empty
-    payload and a null URL an empty one; extra columns are ignored. ``folder`` must be new
-    and reachable from every executor. The index is written there too and names the bundles
-    that count: a bundle left by a lost task is in no index row and is never read.
+    payload and a null URL an empty one; extra columns are ignored. All records are dated with
+    the time of this call. ``folder`` must be new and reachable from every executor. The
+    index is written there too and names the bundles that count: a bundle left by a lost
+    task is in no index row and is never read.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("payload"), F.unhex(F.sha1(html)).alias("digest"))
-    owners = rows.groupBy("digest").agg(F.max("page_id").alias("owner"))
+    # Only payloads that repeat need an owner. Written, their table is small enough to be sent
+    # to the pages, or the join can split a payload that very many pages share.
+    owners = materialise(rows.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("copies"))
+                         .where("copies > 1").select("digest", "owner"), "payload-owners")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
@@ -148,10 +155,10 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     bundle = BundleWriter(store.open_output_stream(f"{root}/{name}", compression=None))
                 own, owner = page["page_id"], page["owner"]
-                record_id = record_uri(own, page["digest"].hex())
+                record_id = record_uri(own)
                 revisits = owner is not None and own != owner
-                data = record(record_id, page["url"] or "", page["payload"],
-                              record_uri(owner, "") if revisits else None)
+                data = record(record_id, date, page["url"] or "", page["payload"],
+                              record_uri(owner) if revisits else None)
                 placed.append((record_id, own, name, *bundle.add(data), len(data)))
                 if bundle.packed >= BUNDLE_BYTES:
                     bundle.close()
@@ -165,7 +172,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             bundle.close()
 
     index = f"{folder}/index.parquet"
-    rows.join(owners, "digest").mapInArrow(write, _WRITTEN).write.parquet(index)
+    rows.join(owners, "digest", "left").mapInArrow(write, _WRITTEN).write.parquet(index)
     return pages.sparkSession.read.schema(_WRITTEN).parquet(index)
 
 

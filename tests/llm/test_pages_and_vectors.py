@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from base64 import b32encode
 from hashlib import sha1
 
@@ -13,14 +14,16 @@ from silverline.llm.components import connected_components
 
 PAGES = [(1, "https://a.example/1", "<p>one</p>"), (2, "https://a.example/2", "<p>one</p>"),
          (3, None, None), (4, "https://a.example/4", ""), (5, "x y\r\nz", "é\r\n\r\n日本" * 1000),
-         (None, "https://a.example/6", "<p>one</p>"), (2, "https://a.example/2", "<p>one</p>"), (7, "", "last")]
+         (None, "https://a.example/6", "<p>one</p>"),
+         (None, None, "<p>one</p>"), (2, "https://a.example/2", "<p>one</p>"), (7, "", "last")]
 
 
 def test_archive_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(*page, "x") for page in PAGES], "page_id long, url string, html string, digest string")
     folder = f"{scratch_dir}/archive"
     index = warc.write_archive(pages, folder)
-    found = warc.read_archive(spark, folder).select("*", warc.page_id("record_id").alias("page_id")).collect()
+    found = warc.read_archive(spark, folder).select("*", warc.page_id("record_id").alias("page_id"),
+                                                       warc.page_id("refers_to_record").alias("refers_to")).collect()
     assert len(found) == len(PAGES)
     largest = {None: 4, "": 4, "<p>one</p>": 2}
     by_digest = {b32encode(sha1((html or "").encode()).digest()).decode(): html or "" for _, _, html in PAGES}
@@ -29,9 +32,13 @@ def test_archive_round_trip(spark, scratch_dir):
         response = row["page_id"] == largest.get(html, row["page_id"])
         assert row["payload_bytes"] == len(html.encode())
         assert row["record_type"] == ("response" if response else "revisit")
+        assert row["refers_to"] == (None if response else largest[html])
         assert row["payload"] == (html.encode() if response else None)
+    unnamed = [row["record_id"] for row in found if row["page_id"] is None]
+    assert len(set(unnamed)) == 2
     place = index.where("page_id = 5").first().asDict()
     headers, payload = warc.read_record(folder, place)
+    assert dt.datetime.strptime(headers["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
     assert headers["WARC-Type"] == "response" and payload.decode() == PAGES[4][2]
 
 
