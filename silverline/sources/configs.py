@@ -108,7 +108,9 @@ def _parse_batch(file_names: pd.Series, contents: pd.Series) -> pd.DataFrame:
 
 def parsed_configs(files: DataFrame) -> DataFrame:
     """(file_name, content) -> one parsed row per file (status, domain, counts, tables)."""
-    parse = pandas_udf(_parse_batch, PARSED_DDL)
+    # Spark repeats a deterministic function for every field that is read from its result, each time
+    # in Python workers of its own.
+    parse = pandas_udf(_parse_batch, PARSED_DDL).asNondeterministic()
     parsed: Column = parse(F.col("file_name"), F.col("content"))
     return files.select("file_name", parsed.alias("cfg")).select("file_name", "cfg.*")
 

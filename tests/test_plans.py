@@ -68,3 +68,10 @@ def test_each_payload_is_parsed_with_the_full_schema_once(spark, tables_dir):
     # One distinct parse: all five fields together, never a pruned single-field parse.
     assert len(schemas) == 1
     assert next(iter(schemas)).count("StructField(") == 5
+
+
+def test_configs_are_parsed_once(spark, tables_dir):
+    from silverline.sources.configs import parsed_configs
+
+    loaded = parsed_configs(tables.configs(spark, tables_dir)).where("status = 'loaded'")
+    assert _plan(loaded.select("domain", "tables")).count("ArrowEvalPython") == 1
