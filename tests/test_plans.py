@@ -75,3 +75,10 @@ def test_configs_are_parsed_once(spark, tables_dir):
 
     loaded = parsed_configs(tables.configs(spark, tables_dir)).where("status = 'loaded'")
     assert _plan(loaded.select("domain", "tables")).count("ArrowEvalPython") == 1
+
+
+def test_conditions_on_event_fields_do_not_parse_again(spark, tables_dir):
+    decoded = events.decode_records(tables.records(spark, tables_dir))
+    timed = decoded.where("timestamp is not null and user_id is not null")
+    # One parse finds out whether the message is an object, the other one reads its fields.
+    assert _plan(timed).count("from_json(") == 2
