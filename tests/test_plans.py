@@ -82,3 +82,9 @@ def test_conditions_on_event_fields_do_not_parse_again(spark, tables_dir):
     timed = decoded.where("timestamp is not null and user_id is not null")
     # One parse finds out whether the message is an object, the other one reads its fields.
     assert _plan(timed).count("from_json(") == 2
+
+
+def test_undeclared_fields_do_not_check_messages_again(spark, tables_dir):
+    decoded = events.decode_records(tables.records(spark, tables_dir), others="other_fields")
+    # Checking that a message is one JSON value reads it as a list.
+    assert _plan(decoded).count("from_json(ArrayType") == 1
