@@ -29,9 +29,9 @@ CAPACITY = 4096
 WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
-_CHUNKS_REMEMBERED = 600_000
-_CHUNKS_KEPT = 250_000  # from one task to the next
-_TEXTS_AT_ONCE = 250
+_CHUNKS_REMEMBERED = 400_000
+_CHUNKS_KEPT = 150_000  # from one task to the next
+_TEXTS_AT_ONCE = 500
 
 
 class ChunkTokenizer:
@@ -58,8 +58,8 @@ class ChunkTokenizer:
             known = self._known
         found = list(map(known.get, chunks))
         unseen = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unseen), 10_000):
-            places = unseen[first:first + 10_000]
+        for first in range(0, len(unseen), 2_000):
+            places = unseen[first:first + 2_000]
             some = [chunks[at] for at in places]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             for at, chunk, item in zip(places, some, encoded, strict=True):
@@ -70,7 +70,8 @@ class ChunkTokenizer:
         """Ids of each text (null: empty), closed by the end id."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         chunks = parts.flatten().dictionary_encode()
-        distinct = self._ids(chunks.dictionary.to_pylist())
+        # By way of numpy, since Arrow makes Python texts one by one.
+        distinct = self._ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
         table = np.frombuffer(b"".join(distinct), np.uint32)
         # Copy each chunk's ids from the table to the chunk's place in the texts.
