@@ -14,7 +14,7 @@ import heapq
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ CAPACITY = 4096
 WINDOWS = 32          # windows balanced together
 LONGEST_PIECE = 512   # longer documents are cut, so that windows balance closely
 SLACK = 32            # tokens a window is left short of its capacity, on average
-_CHUNKS_REMEMBERED = 400_000
+_CHUNKS_REMEMBERED = 300_000
 _CHUNKS_KEPT = 150_000  # from one task to the next
+_CHUNKS_JOINED = 50
 _TEXTS_AT_ONCE = 500
 
 
@@ -50,6 +51,20 @@ class ChunkTokenizer:
         """Only keep the chunks that came up first, which are the most frequent ones."""
         self._known = dict(islice(self._known.items(), _CHUNKS_KEPT))
 
+    def _encode(self, chunks: list[str]) -> Iterator[bytes]:
+        """Ids of each chunk by the tokenizer, which takes a few dozen in one text faster than one by one."""
+        groups = [chunks[at:at + _CHUNKS_JOINED] for at in range(0, len(chunks), _CHUNKS_JOINED)]
+        joined = self._tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, item in zip(groups, joined, strict=True):
+            firsts = accumulate((len(chunk) + 1 for chunk in group[:-1]), initial=0)
+            bounds = [*map(item.char_to_token, firsts), len(item)]
+            if None in bounds:  # a chunk starts with something that has no token
+                for single in self._tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                    yield array("I", single.ids).tobytes()
+            else:
+                ids = array("I", item.ids).tobytes()
+                yield from (ids[4 * start:4 * end] for start, end in pairwise(bounds))
+
     def _ids(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk, four bytes each, which take a third of the room of Python's numbers."""
         known = self._known
@@ -60,10 +75,8 @@ class ChunkTokenizer:
         unseen = [at for at, ids in enumerate(found) if ids is None]
         for first in range(0, len(unseen), 2_000):
             places = unseen[first:first + 2_000]
-            some = [chunks[at] for at in places]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for at, chunk, item in zip(places, some, encoded, strict=True):
-                found[at] = known[chunk] = array("I", item.ids).tobytes()
+            for at, ids in zip(places, self._encode([chunks[at] for at in places]), strict=True):
+                found[at] = known[chunks[at]] = ids
         return found
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:

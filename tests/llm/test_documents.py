@@ -10,8 +10,10 @@ import random
 import string
 from hashlib import sha256
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,6 +88,24 @@ def test_packing_keeps_every_token(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_chunks_are_tokenised_as_in_their_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: white space beyond ASCII, loose accents, a special token's name, no text.
+    texts = ["It's a caf\u00e9, isn't it? " * 3, "\u00a0 \u2003x \u0301e e\u0301 \u00a0y", "a<|endoftext|>b \x00 \x1f c",
+             "\U0001f600\U0001f600 12345 \u0130stanbul \ufb01n \u1100\u1161", None, ""]
+    words = [f"word{n}x" for n in range(300)]
+    encode = packing.ChunkTokenizer(path, 2)
+    calls = []
+    whole = encode._tokenizer
+    encode._tokenizer = SimpleNamespace(
+        encode_batch=lambda given, **how: calls.extend(given) or whole.encode_batch(given, **how),
+        encode_batch_fast=lambda given, **how: calls.extend(given) or whole.encode_batch_fast(given, **how))
+    found = encode(pa.array([*texts, " ".join(words)]))
+    for text, ids in zip([*texts, " ".join(words)], found, strict=True):
+        assert ids.tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+    assert len(calls) < 100  # not one by one
+
+
 def test_windows_are_added_until_all_fit():
     lengths = [60] * 5  # two fit in a window of 120, three windows are needed
     windows = packing.fill_windows(lengths, 100)
